@@ -22,10 +22,12 @@ def duck_query(tables_dir: str, sql: str) -> pd.DataFrame:
 
 
 def _norm(v):
-    if v is None:
+    if v is None or v is pd.NA or v is pd.NaT:
         return None
     if isinstance(v, float) and math.isnan(v):
         return None
+    if isinstance(v, float) and v.is_integer() and abs(v) < 2**53:
+        return int(v)
     if hasattr(v, "isoformat") and not isinstance(v, str):
         return str(pd.Timestamp(v))
     if isinstance(v, (bool,)):
@@ -59,7 +61,9 @@ def assert_same_rows(actual: pd.DataFrame, expected: pd.DataFrame, rel=1e-9, abs
     assert len(a) == len(e), f"row count {len(a)} != {len(e)}"
     for i, (ra, re_) in enumerate(zip(a, e)):
         for c, va, ve in zip(actual.columns, ra, re_):
-            if isinstance(va, float) or isinstance(ve, float):
+            if isinstance(va, (float, int)) and isinstance(ve, (float, int)) and not (
+                isinstance(va, bool) or isinstance(ve, bool)
+            ):
                 if va is None or ve is None:
                     assert va is None and ve is None, (i, c, ra, re_)
                 else:

@@ -14,7 +14,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from wxledger.operators import analyses, cleaning, deliveries, presentation, profiling
+from wxledger.operators import (
+    analyses,
+    cleaning,
+    climatology,
+    deliveries,
+    fetches,
+    presentation,
+    profiling,
+    quantiles,
+    runs,
+    spatial,
+    trends,
+)
 from wxledger.session import read_table
 
 REPORT_DECIMALS = 6
@@ -237,3 +249,218 @@ def quality_flag_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 def station_inventory(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per station and element: years with data and value counts."""
     return deliveries.station_inventory(_long(spark, tables_dir))
+
+
+# ----------------------------------------------------------------------------- climatology
+
+
+def calendar_month_climatology(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per station and calendar month: long-term means."""
+    return report(climatology.calendar_month_climatology(load_latest(spark, tables_dir)))
+
+
+def monthly_anomalies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Monthly mean temperature against the station's climate for that month."""
+    return report(climatology.monthly_anomalies(load_latest(spark, tables_dir)))
+
+
+def daily_temperature_anomalies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Days more than three standard deviations from the month's climate."""
+    return report(climatology.daily_temperature_anomalies(load_latest(spark, tables_dir)))
+
+
+def diurnal_temperature_range(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Monthly mean and largest daily temperature range."""
+    return report(climatology.diurnal_temperature_range(load_latest(spark, tables_dir)))
+
+
+def summer_winter_contrast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per station summer-winter temperature contrast."""
+    return report(climatology.summer_winter_contrast(load_latest(spark, tables_dir)))
+
+
+def frost_and_summer_days(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Yearly frost, icing, summer days and tropical nights."""
+    return climatology.frost_and_summer_days(load_latest(spark, tables_dir))
+
+
+def rain_day_shares(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Yearly shares of dry and heavy-rain days."""
+    return report(climatology.rain_day_shares(load_latest(spark, tables_dir)))
+
+
+def station_completeness(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Record span, missing share and the selection rule per station."""
+    return report(climatology.station_completeness(load_latest(spark, tables_dir)))
+
+
+def monthly_completeness(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Complete days per station and month inside its record."""
+    return report(climatology.monthly_completeness(load_latest(spark, tables_dir)))
+
+
+def record_dates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Dates and holders of the all-time records."""
+    return report(climatology.record_dates(load_latest(spark, tables_dir)))
+
+
+def hottest_day_per_year(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each station's hottest day of each year."""
+    return report(climatology.hottest_day_per_year(load_latest(spark, tables_dir)))
+
+
+def top_wettest_days(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 100 wettest station-days."""
+    return report(climatology.top_wettest_days(load_latest(spark, tables_dir)))
+
+
+def cumulative_precipitation_ytd(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Year-to-date precipitation per station and day."""
+    return report(climatology.cumulative_precipitation_ytd(load_latest(spark, tables_dir)))
+
+
+def rolling_30_day_mean(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """30-calendar-day mean temperature per station and day."""
+    return report(climatology.rolling_30_day_mean(load_latest(spark, tables_dir)))
+
+
+def year_over_year_monthly_change(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Monthly mean against the same month a year earlier."""
+    return report(climatology.year_over_year_monthly_change(load_monthly(spark, tables_dir)))
+
+
+def monthly_pivot(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Twelve monthly means per station and year as columns."""
+    return report(climatology.monthly_pivot(load_monthly(spark, tables_dir)))
+
+
+# ----------------------------------------------------------------------------- runs
+
+
+def heat_wave_events(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Runs of three or more days at 35 °C or more."""
+    return report(runs.heat_wave_events(load_latest(spark, tables_dir)))
+
+
+def dry_spells(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Longest dry spell and long spells per station and year."""
+    return runs.dry_spells(load_latest(spark, tables_dir))
+
+
+def max_precip_intensity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Largest one-day and five-day totals per station and year."""
+    return report(runs.max_precip_intensity(load_latest(spark, tables_dir)))
+
+
+def station_day_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Runs of missing days inside each station's record."""
+    return runs.station_day_gaps(load_latest(spark, tables_dir))
+
+
+def interpolate_short_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Linear fill of short gaps in the daily mean temperature."""
+    return report(runs.interpolate_short_gaps(load_latest(spark, tables_dir)))
+
+
+# ----------------------------------------------------------------------------- trends
+
+
+def annual_trend_regression(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Straight lines through the yearly means, with significance."""
+    trend = analyses.annual_trend(load_obs(spark, tables_dir))
+    return report(trends.annual_trend_regression(trend))
+
+
+def station_temperature_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per-station warming or cooling rate."""
+    return report(trends.station_temperature_trend(load_latest(spark, tables_dir)))
+
+
+def temperature_changepoint(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per-station best two-segment split of the yearly means."""
+    return report(trends.temperature_changepoint(load_latest(spark, tables_dir)))
+
+
+# ----------------------------------------------------------------------------- approximate
+
+
+def approx_temperature_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate 5th, 50th and 95th temperature percentiles per station."""
+    return report(quantiles.approx_temperature_quantiles(load_latest(spark, tables_dir)))
+
+
+def heavy_rain_threshold(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate 95th percentile of wet-day precipitation and days above it."""
+    return report(quantiles.heavy_rain_threshold(load_latest(spark, tables_dir)))
+
+
+def approx_daily_active_stations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate number of reporting stations per day."""
+    return quantiles.approx_daily_active_stations(load_deliveries(spark, tables_dir))
+
+
+# ----------------------------------------------------------------------------- geography
+
+
+def nearest_neighbor_stations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Three nearest stations of every station."""
+    return report(spatial.nearest_neighbor_stations(load_stations(spark, tables_dir)))
+
+
+def neighbor_consistency_check(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily maxima far from their neighbours' mean."""
+    neighbors = spatial.nearest_neighbor_stations(load_stations(spark, tables_dir))
+    return report(spatial.neighbor_consistency_check(load_latest(spark, tables_dir), neighbors))
+
+
+def elevation_band_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Means by 500 m elevation band."""
+    return report(
+        spatial.elevation_band_summary(load_latest(spark, tables_dir), load_stations(spark, tables_dir))
+    )
+
+
+def regional_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per country, state and year summary."""
+    return report(
+        spatial.regional_summary(load_latest(spark, tables_dir), load_stations(spark, tables_dir))
+    )
+
+
+def station_metadata_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stations whose files disagree with the metadata."""
+    return spatial.station_metadata_drift(
+        load_deliveries(spark, tables_dir), load_stations(spark, tables_dir)
+    )
+
+
+# ----------------------------------------------------------------------------- fetches
+
+
+def fetch_failure_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per-station download outcomes."""
+    return fetches.fetch_failure_report(load_fetch_log(spark, tables_dir))
+
+
+def source_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Data lines delivered per fetch attempt."""
+    return fetches.source_audit(load_fetch_log(spark, tables_dir), load_deliveries(spark, tables_dir))
+
+
+def volume_check(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Total fetched bytes against the 0.5 GiB minimum."""
+    return report(fetches.fetched_volume_check(load_fetch_log(spark, tables_dir)))
+
+
+def header_layouts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct CSV layouts of fetched files."""
+    return fetches.header_layouts(load_fetch_log(spark, tables_dir))
+
+
+def watch_list_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Watch list matched to metadata and fetch results."""
+    return fetches.watch_list_coverage(
+        load_watch_list(spark, tables_dir),
+        load_stations(spark, tables_dir),
+        load_fetch_log(spark, tables_dir),
+    )

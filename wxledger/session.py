@@ -21,19 +21,24 @@ def shared_dir(spark: SparkSession) -> str:
     and registered as the checkpoint folder.  On a cluster the setting must be
     present, because executors cannot see a machine-local folder.
     """
-    configured = spark.conf.get("spark.checkpoint.dir", None)
-    if not configured:
-        configured = spark.sparkContext.getCheckpointDir()
+    sc = spark.sparkContext
+    configured = spark.conf.get("spark.checkpoint.dir", None) or sc.getConf().get(
+        "spark.checkpoint.dir", None
+    )
     if configured:
+        if not sc.getCheckpointDir():
+            sc.setCheckpointDir(configured)
         return configured.rstrip("/")
-    master = spark.sparkContext.master
+    if sc.getCheckpointDir():
+        return sc.getCheckpointDir().rstrip("/")
+    master = sc.master
     if not master.startswith("local"):
         raise RuntimeError(
             "spark.checkpoint.dir is not set; configure a folder all executors share"
         )
     folder = tempfile.mkdtemp(prefix="wxledger-")
-    spark.sparkContext.setCheckpointDir(folder)
-    return (spark.sparkContext.getCheckpointDir() or folder).rstrip("/")
+    sc.setCheckpointDir(folder)
+    return folder
 
 
 def job_dir(spark: SparkSession, job: str) -> str:
