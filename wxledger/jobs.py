@@ -27,7 +27,8 @@ from wxledger.operators import (
     spatial,
     trends,
 )
-from wxledger.session import read_table
+from wxledger.plans import current_table, tables
+from wxledger.session import job_dir, read_table
 
 REPORT_DECIMALS = 6
 
@@ -84,8 +85,9 @@ def load_monthly(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def prepare_observations(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The clean observation table from every delivered row."""
-    return report(load_obs(spark, tables_dir))
+    """The clean observation table from every delivered row, written and read back."""
+    result = tables.prepare_clean_table(load_raw(spark, tables_dir), job_dir(spark, "obs"))
+    return report(result.obs)
 
 
 def cleaning_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -206,8 +208,20 @@ def notable_years(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def ingest_deliveries_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The current table built by upserting every delivery."""
-    return report(load_latest(spark, tables_dir))
+    """The current table built by upserting every delivery into a new state folder."""
+    table = current_table.CurrentTable(spark, job_dir(spark, "current"))
+    table.upsert(load_deliveries(spark, tables_dir), load_fetch_log(spark, tables_dir))
+    return report(table.latest())
+
+
+def resume_ingest_after_stop(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fetches applied in request order in batches: a first run stops after two
+    batches, a second run resumes from the commits and finishes."""
+    table = current_table.CurrentTable(spark, job_dir(spark, "current"))
+    deliveries, fetch_log = load_deliveries(spark, tables_dir), load_fetch_log(spark, tables_dir)
+    current_table.ingest_in_request_order(table, deliveries, fetch_log, max_batches=2)
+    current_table.ingest_in_request_order(table, deliveries, fetch_log)
+    return report(table.latest())
 
 
 def revision_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -464,3 +478,42 @@ def watch_list_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
         load_stations(spark, tables_dir),
         load_fetch_log(spark, tables_dir),
     )
+
+
+# ----------------------------------------------------------------------------- written tables
+
+
+def climate_analysis_run(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Clean table written once, then the five analyses, correlation and summary
+    written from it; returns the monthly temperature table."""
+    obs_path = job_dir(spark, "obs")
+    tables.prepare_clean_table(load_raw(spark, tables_dir), obs_path)
+    run = tables.climate_analysis_run(spark, obs_path, job_dir(spark, "analysis"))
+    return report(run.monthly)
+
+
+def export_observations_by_year(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The clean table written partitioned by year; rows and stations per year."""
+    result = tables.export_observations_by_year(load_obs(spark, tables_dir), job_dir(spark, "by-year"))
+    return result.report
+
+
+def sample_observations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A 5% seeded per-station sample of the clean table, written as its own table."""
+    result = tables.write_sample(load_obs(spark, tables_dir), job_dir(spark, "sample"))
+    return report(result.sample)
+
+
+def validate_observations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rule violations of the clean table, with failing rows quarantined."""
+    result = tables.validate_and_quarantine(load_obs(spark, tables_dir), job_dir(spark, "validation"))
+    return result.violations
+
+
+def drop_flagged_observations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The clean table of current values without quality-flagged days, written."""
+    flagged = deliveries.flagged_kept_deliveries(
+        load_deliveries(spark, tables_dir), load_fetch_log(spark, tables_dir)
+    )
+    result = tables.write_quality_filtered(flagged, job_dir(spark, "quality-filtered"))
+    return report(result.table)

@@ -174,6 +174,8 @@ obs AS (
 
 PREPARE_OBSERVATIONS_SQL = "WITH " + OBS_CTE + "\nSELECT * FROM obs"
 
+RAW_SQL = "WITH " + RAW_CTE + "\nSELECT * FROM raw"
+
 CLEANING_AUDIT_SQL = (
     "WITH "
     + RAW_CTE
