@@ -517,3 +517,34 @@ def drop_flagged_observations(spark: SparkSession, tables_dir: str) -> DataFrame
     )
     result = tables.write_quality_filtered(flagged, job_dir(spark, "quality-filtered"))
     return report(result.table)
+
+
+# ----------------------------------------------------------------------------- models
+
+
+def next_day_temperature_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Next-day temperature model scored on the last two years, per station."""
+    from wxledger.models.forecast import next_day_temperature_model as fit
+
+    return report(fit(load_latest(spark, tables_dir)))
+
+
+def reading_anomaly_detector(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Suspicion scores of held-out stations' daily maxima."""
+    from wxledger.models.anomaly import reading_anomaly_detector as fit
+
+    return report(fit(_long(spark, tables_dir)))
+
+
+def extreme_rain_classifier(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Next-day heavy-rain classifier scored on the last two years, per station."""
+    from wxledger.models.rain import extreme_rain_classifier as fit
+
+    return report(fit(load_latest(spark, tables_dir)))
+
+
+def climate_zone_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stations grouped into climate zones."""
+    from wxledger.models.zones import climate_zone_clusters as fit
+
+    return report(fit(load_latest(spark, tables_dir), load_stations(spark, tables_dir)))
