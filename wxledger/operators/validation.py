@@ -7,22 +7,36 @@ from pyspark.sql import functions as F
 
 from wxledger.operators.cleaning import OBS_CTE
 
-# Documented plausibility rules: name -> failing condition over obs columns.
-RULES = {
-    "tmax_range": ~F.col("tmax_c").between(-40, 60),
-    "tmin_range": ~F.col("tmin_c").between(-50, 50),
-    "temp_range": ~F.col("temp_c").between(-45, 55),
-    "prcp_negative": F.col("prcp_mm") < 0,
-    "tmax_below_tmin": F.col("tmax_c") < F.col("tmin_c"),
-    "year_range": ~F.col("obs_year").between(2010, 2024),
-}
+# Names of the documented rules, in report order.
+RULE_NAMES = [
+    "tmax_range",
+    "tmin_range",
+    "temp_range",
+    "prcp_negative",
+    "tmax_below_tmin",
+    "year_range",
+    "duplicate_key",
+]
+
+
+def rules() -> dict:
+    """Documented plausibility rules: name -> failing condition over obs columns
+    (inclusive bounds).  The duplicate-key rule needs a window; see ``flag_rules``."""
+    return {
+        "tmax_range": ~F.col("tmax_c").between(-40, 60),
+        "tmin_range": ~F.col("tmin_c").between(-50, 50),
+        "temp_range": ~F.col("temp_c").between(-45, 55),
+        "prcp_negative": F.col("prcp_mm") < 0,
+        "tmax_below_tmin": F.col("tmax_c") < F.col("tmin_c"),
+        "year_range": ~F.col("obs_year").between(2010, 2024),
+    }
 
 
 def flag_rules(obs: DataFrame) -> DataFrame:
     """Add ``failed_rules``: the names of the rules each row breaks, the duplicate-key
     rule included (a station-day present in more than one row)."""
     dup = F.count(F.lit(1)).over(Window.partitionBy("station", "obs_date")) > 1
-    failed = [F.when(F.coalesce(cond, F.lit(False)), F.lit(name)) for name, cond in RULES.items()]
+    failed = [F.when(F.coalesce(cond, F.lit(False)), F.lit(name)) for name, cond in rules().items()]
     failed.append(F.when(dup, F.lit("duplicate_key")))
     return obs.withColumn("failed_rules", F.array_compact(F.array(*failed)))
 

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from wxledger.operators import analyses, cleaning, profiling
 from wxledger.operators.sampling import sample_observations
-from wxledger.operators.validation import RULES, flag_rules, rule_violations
+from wxledger.operators.validation import RULE_NAMES, flag_rules, rule_violations
 from wxledger.schema import OBS_SCHEMA
 
 
@@ -170,7 +170,7 @@ def validate_and_quarantine(obs: DataFrame, out_dir: str) -> ValidationResult:
     checked.where(failing).write.mode("overwrite").parquet(f"{out_dir}/quarantine")
     checked.where(~failing).drop("failed_rules").write.mode("overwrite").parquet(f"{out_dir}/validated")
     violations = rule_violations(checked)
-    names = list(RULES) + ["duplicate_key"]
+    names = RULE_NAMES
     counts = checked.select(F.explode("failed_rules").alias("rule")).groupBy("rule").count()
     all_rules = spark.createDataFrame([(n,) for n in names], "rule string")
     rule_counts = all_rules.join(counts, "rule", "left").select(
