@@ -548,3 +548,87 @@ def climate_zone_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
     from wxledger.models.zones import climate_zone_clusters as fit
 
     return report(fit(load_latest(spark, tables_dir), load_stations(spark, tables_dir)))
+
+
+# ----------------------------------------------------------------------------- single steps
+
+
+def _raw_chain(spark: SparkSession, tables_dir: str, steps: int) -> DataFrame:
+    chain = [
+        cleaning.drop_incomplete,
+        cleaning.parse_dates,
+        cleaning.drop_invalid_dates,
+        cleaning.date_parts,
+        cleaning.daily_mean_temperature,
+        cleaning.scale_units,
+    ]
+    df = load_raw(spark, tables_dir)
+    for step in chain[:steps]:
+        df = df.transform(step)
+    return df
+
+
+def drop_incomplete(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Raw rows with all three measures present."""
+    return _raw_chain(spark, tables_dir, 1)
+
+
+def parse_dates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Complete raw rows with their parsed date (null when not a real day)."""
+    return _raw_chain(spark, tables_dir, 2)
+
+
+def drop_invalid_dates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Complete raw rows with a real date."""
+    return _raw_chain(spark, tables_dir, 3)
+
+
+def date_parts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Complete dated rows with year, month and day."""
+    return _raw_chain(spark, tables_dir, 4)
+
+
+def daily_mean_temperature(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Complete dated rows with the daily mean temperature."""
+    return report(_raw_chain(spark, tables_dir, 5))
+
+
+def scale_units(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Complete dated rows with measures in degrees and millimetres."""
+    return report(_raw_chain(spark, tables_dir, 6))
+
+
+def assign_season(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The clean table with each row's meteorological season."""
+    return report(analyses.assign_season(load_obs(spark, tables_dir)))
+
+
+def period_label(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The monthly table with a YYYY-MM period label."""
+    from wxledger.functions.calendar import period_label as label
+
+    monthly = load_monthly(spark, tables_dir)
+    return report(monthly.withColumn("period", label("obs_year", "obs_month")))
+
+
+def correlation_strength(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per year, the daily temperature-precipitation correlation and its label."""
+    return report(analyses.yearly_temp_precip_correlation(load_obs(spark, tables_dir)))
+
+
+def extremes_rank_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Chart labels Est-1 ... Est-10 of the ten hottest stations."""
+    extremes = analyses.station_extremes(load_obs(spark, tables_dir))
+    return report(presentation.extremes_rank_labels(extremes))
+
+
+def chronological_order(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The monthly table sorted by year, month and station."""
+    return report(analyses.chronological_order(load_monthly(spark, tables_dir)))
+
+
+def preview(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The first 15 rows of the monthly table in chronological order."""
+    return report(
+        analyses.preview(load_monthly(spark, tables_dir), 15, ["obs_year", "obs_month", "station"])
+    )

@@ -114,6 +114,15 @@ def station_temp_precip_correlation(obs: DataFrame) -> DataFrame:
     return r.withColumn("strength", correlation_strength("pearson_r"))
 
 
+def yearly_temp_precip_correlation(obs: DataFrame) -> DataFrame:
+    """Per year, the temperature-precipitation correlation and its label."""
+    pairs = obs.where(F.col("temp_c").isNotNull() & F.col("prcp_mm").isNotNull())
+    r = pairs.groupBy("obs_year").agg(
+        F.count(F.lit(1)).alias("n_pairs"), pearson_r("temp_c", "prcp_mm").alias("pearson_r")
+    )
+    return r.withColumn("strength", correlation_strength("pearson_r"))
+
+
 def overall_summary(obs: DataFrame) -> DataFrame:
     """One row: mean, highest and lowest daily mean temperature, mean precipitation."""
     return obs.agg(
@@ -284,3 +293,24 @@ SELECT station, obs_date, CAST(count(*) AS BIGINT) AS n_rows,
        count(DISTINCT {'a': tmax_c, 'b': tmin_c, 'c': prcp_mm}) = 1 AS identical
 FROM obs GROUP BY station, obs_date HAVING count(*) > 1"""
 )
+
+YEARLY_TEMP_PRECIP_CORRELATION_SQL = (
+    "WITH "
+    + OBS_CTE
+    + f""",
+r AS (SELECT obs_year, {CORRELATION_BODY} FROM obs WHERE temp_c IS NOT NULL AND prcp_mm IS NOT NULL
+      GROUP BY obs_year)
+SELECT obs_year, n_pairs, pearson_r, {STRENGTH_CASE} AS strength FROM r"""
+)
+
+ASSIGN_SEASON_SQL = "WITH " + OBS_CTE + f"\nSELECT *, {SEASON_CASE} AS season FROM obs"
+
+PERIOD_LABEL_SQL = f"""
+WITH m AS ({MONTHLY_TEMPERATURE_SQL})
+SELECT *, printf('%d-%02d', obs_year, obs_month) AS period FROM m"""
+
+CHRONOLOGICAL_ORDER_SQL = MONTHLY_TEMPERATURE_SQL
+
+PREVIEW_SQL = f"""
+WITH m AS ({MONTHLY_TEMPERATURE_SQL})
+SELECT * FROM m ORDER BY obs_year, obs_month, station LIMIT 15"""

@@ -218,3 +218,26 @@ SELECT column_name,
 FROM classed
 GROUP BY column_name
 """
+
+# Reference SQL (DuckDB) of the single cleaning steps, each building on the last.
+_STEP_DATE = r"""CASE WHEN regexp_full_match(date_text, '[0-9]{4}-[0-9]{2}-[0-9]{2}')
+              THEN CAST(try_strptime(date_text, '%Y-%m-%d') AS DATE) END"""
+
+DROP_INCOMPLETE_SQL = (
+    "WITH " + RAW_CTE
+    + "\nSELECT * FROM raw WHERE tmax_tenths IS NOT NULL AND tmin_tenths IS NOT NULL AND prcp_tenths IS NOT NULL"
+)
+
+PARSE_DATES_SQL = f"WITH c AS ({DROP_INCOMPLETE_SQL})\nSELECT *, {_STEP_DATE} AS obs_date FROM c"
+
+DROP_INVALID_DATES_SQL = f"WITH d AS ({PARSE_DATES_SQL})\nSELECT * FROM d WHERE obs_date IS NOT NULL"
+
+DATE_PARTS_SQL = f"""WITH d AS ({DROP_INVALID_DATES_SQL})
+SELECT *, CAST(year(obs_date) AS INTEGER) AS obs_year, CAST(month(obs_date) AS INTEGER) AS obs_month,
+       CAST(day(obs_date) AS INTEGER) AS obs_day FROM d"""
+
+DAILY_MEAN_TEMPERATURE_SQL = f"""WITH d AS ({DATE_PARTS_SQL})
+SELECT *, (tmax_tenths + tmin_tenths) / 2 / 10 AS temp_c FROM d"""
+
+SCALE_UNITS_SQL = f"""WITH d AS ({DAILY_MEAN_TEMPERATURE_SQL})
+SELECT *, tmax_tenths / 10 AS tmax_c, tmin_tenths / 10 AS tmin_c, prcp_tenths / 10 AS prcp_mm FROM d"""

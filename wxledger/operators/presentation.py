@@ -157,3 +157,7 @@ SELECT * FROM (
   UNION ALL
   (SELECT 'driest', obs_year, prcp_mean FROM t ORDER BY prcp_mean ASC, obs_year LIMIT 1)
 ) CROSS JOIN n"""
+
+EXTREMES_RANK_LABELS_SQL = f"""
+WITH t AS ({TOP_EXTREMES_SQL})
+SELECT station, rank_label, temp_max, temp_min FROM t"""
