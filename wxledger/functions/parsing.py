@@ -34,9 +34,15 @@ def measure_value(cell: Column | str) -> Column:
 
 
 def strict_date(text: Column | str, pattern: str = "yyyy-MM-dd") -> Column:
-    """Parse ``YYYY-MM-DD`` text naming a real Gregorian day; anything else is null."""
+    """Parse ``YYYY-MM-DD`` text naming a real Gregorian day; anything else is null.
+
+    The shape is checked first; a safe cast then rejects impossible days (Feb 30,
+    month 13).  Other patterns go through the formatter-based parser.
+    """
     c = _col(text)
-    return F.when(c.rlike(DATE_PATTERN), F.try_to_date(c, pattern))
+    if pattern == "yyyy-MM-dd":
+        return F.when(c.rlike(DATE_PATTERN), c.try_cast("date"))
+    return F.try_to_date(c, pattern)
 
 
 def cell_class(cell: Column | str) -> Column:

@@ -66,8 +66,11 @@ def kept_deliveries(
     order = _newest_first_key(
         "requested_at", "fetch_id", "tmax", "tmin", "prcp", *[f"raw_{c}" for c in carry]
     )
-    agg = rows.groupBy(*DAY_KEY).agg(
-        F.max(order).alias("kept"), F.count_distinct("fetch_id").alias("n_deliveries")
+    # Both groupings contain the day key, so they reuse the one hash partitioning:
+    # first one row per delivery (fetch), then the newest delivery per day.
+    per_fetch = rows.groupBy(*DAY_KEY, "fetch_id").agg(F.max(order).alias("kept"))
+    agg = per_fetch.groupBy(*DAY_KEY).agg(
+        F.max("kept").alias("kept"), F.count(F.lit(1)).alias("n_deliveries")
     )
     return agg.select(*DAY_KEY, "kept.*", "n_deliveries")
 
