@@ -99,34 +99,42 @@ def latest_observations(deliveries: DataFrame, fetch_log: DataFrame) -> DataFram
     return latest_from_kept(kept_deliveries(deliveries, fetch_log))
 
 
-def _first_key(prefix: list[str]) -> Column:
-    # Minimum = earliest delivery, then within it the largest triple with nulls lowest.
-    parts = [F.col(c) for c in prefix]
-    for m in ("tmax", "tmin", "prcp"):
-        parts += [F.col(m).isNull(), -F.col(m)]
-    return F.struct(*parts, F.struct("tmax", "tmin", "prcp").alias("triple"))
-
-
 def revision_changes(deliveries: DataFrame, fetch_log: DataFrame) -> DataFrame:
     """Station-days whose delivered (tmax, tmin, prcp) values differ between
-    deliveries, with the first and the latest delivered values in units."""
-    rows = dated_deliveries(deliveries, fetch_log).repartition(*DAY_KEY)
-    agg = rows.groupBy(*DAY_KEY).agg(
-        F.count_distinct("fetch_id").alias("n_deliveries"),
-        F.count_distinct(F.struct("tmax", "tmin", "prcp")).alias("n_versions"),
-        F.min(_first_key(["requested_at", "fetch_id"])).alias("first"),
-        F.max(F.struct("requested_at", "fetch_id", "tmax", "tmin", "prcp")).alias("latest"),
+    deliveries, with the first and the latest delivered values in units.
+
+    A delivery's values are its fetch's largest triple (nulls lowest); the number
+    of versions counts every distinct delivered triple.  All groupings contain
+    the day key and share one hash partitioning of the delivery rows.
+    """
+    rows = dated_deliveries(deliveries, fetch_log).repartition(*DAY_KEY).withColumn(
+        "triple", F.struct("tmax", "tmin", "prcp")
+    )
+    versions = (
+        rows.groupBy(*DAY_KEY, "triple")
+        .agg(F.count(F.lit(1)).alias("_n"))
+        .groupBy(*DAY_KEY)
+        .agg(F.count(F.lit(1)).alias("n_versions"))
+        .where(F.col("n_versions") > 1)
+    )
+    per_fetch = rows.groupBy(*DAY_KEY, "fetch_id").agg(
+        F.max("requested_at").alias("requested_at"), F.max("triple").alias("v")
+    )
+    history = per_fetch.groupBy(*DAY_KEY).agg(
+        F.count(F.lit(1)).alias("n_deliveries"),
+        F.min(F.struct("requested_at", "fetch_id", "v")).alias("first"),
+        F.max(F.struct("requested_at", "fetch_id", "v")).alias("latest"),
     )
-    return agg.where(F.col("n_versions") > 1).select(
+    return versions.join(history, DAY_KEY).select(
         *DAY_KEY,
         "n_deliveries",
         "n_versions",
-        (F.col("first.triple.tmax") / 10).alias("first_tmax_c"),
-        (F.col("latest.tmax") / 10).alias("latest_tmax_c"),
-        (F.col("first.triple.tmin") / 10).alias("first_tmin_c"),
-        (F.col("latest.tmin") / 10).alias("latest_tmin_c"),
-        (F.col("first.triple.prcp") / 10).alias("first_prcp_mm"),
-        (F.col("latest.prcp") / 10).alias("latest_prcp_mm"),
+        (F.col("first.v.tmax") / 10).alias("first_tmax_c"),
+        (F.col("latest.v.tmax") / 10).alias("latest_tmax_c"),
+        (F.col("first.v.tmin") / 10).alias("first_tmin_c"),
+        (F.col("latest.v.tmin") / 10).alias("latest_tmin_c"),
+        (F.col("first.v.prcp") / 10).alias("first_prcp_mm"),
+        (F.col("latest.v.prcp") / 10).alias("latest_prcp_mm"),
     )
 
 

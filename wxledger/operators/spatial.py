@@ -11,7 +11,6 @@ every station is settled.  Work per level follows local station density.
 
 from __future__ import annotations
 
-import math
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -105,7 +104,7 @@ def nearest_neighbor_stations(stations: DataFrame, k: int = 3) -> DataFrame:
         if last:
             break
         settled = ranked.where("settled").select("station").distinct()
-        pending = pending.join(settled, "station", "left_anti").checkpoint()
+        pending = pending.join(settled, "station", "left_anti")
     out = results[0]
     for r in results[1:]:
         out = out.unionByName(r)
