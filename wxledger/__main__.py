@@ -31,10 +31,11 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("tables_dir", help="folder of Parquet tables (station_daily, fetch_log, ...)")
     parser.add_argument("out", help="where to write the result")
     parser.add_argument("--format", default="parquet", choices=["parquet", "csv", "json"])
+    parser.add_argument("--overwrite", action="store_true", help="replace OUT if it exists")
     args = parser.parse_args(argv)
     spark = SparkSession.builder.appName(f"wxledger {args.job}").getOrCreate()
     result = getattr(jobs, args.job)(spark, args.tables_dir)
-    writer = result.write.mode("overwrite")
+    writer = result.write.mode("overwrite" if args.overwrite else "errorifexists")
     if args.format == "csv":
         writer = writer.option("header", True)
     writer.format(args.format).save(args.out)

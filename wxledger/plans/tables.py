@@ -3,7 +3,9 @@ the sample, validation with quarantine and the quality-filtered table.
 
 Each job writes with Spark's writers (so every task's output commits through
 Spark's output committer and a lost executor only reruns its tasks), reads the
-written table back, and returns that together with its report tables.
+written table back, and returns that together with its report tables.  Output
+paths must not exist yet; the yearly export is the one job that replaces data,
+and only the years present in its input.
 """
 
 from __future__ import annotations
@@ -31,7 +33,7 @@ def prepare_clean_table(raw: DataFrame, obs_path: str) -> PrepareResult:
     """Clean the raw table, write it as Parquet and report counts, coverage and the
     record summary of what was written."""
     spark = raw.sparkSession
-    cleaning.prepare_observations(raw).write.mode("overwrite").parquet(obs_path)
+    cleaning.prepare_observations(raw).write.parquet(obs_path)
     obs = load_observations(spark, obs_path)
     return PrepareResult(
         obs=obs,
@@ -83,7 +85,7 @@ def climate_analysis_run(spark: SparkSession, obs_path: str, out_dir: str) -> An
     written = {}
     for name, df in results.items():
         path = f"{out_dir}/{name}"
-        df.write.mode("overwrite").parquet(path)
+        df.write.parquet(path)
         written[name] = spark.read.parquet(path)
     return AnalysisRun(
         monthly=written["monthly_temperature"],
@@ -143,7 +145,7 @@ class SampleResult:
 def write_sample(obs: DataFrame, path: str, fraction: float = 0.05, seed: int = 42) -> SampleResult:
     """Draw the stratified sample, write it as its own table and report rows and size."""
     spark = obs.sparkSession
-    sample_observations(obs, fraction, seed).write.mode("overwrite").parquet(path)
+    sample_observations(obs, fraction, seed).write.parquet(path)
     written = spark.read.parquet(path)
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
@@ -164,11 +166,11 @@ def validate_and_quarantine(obs: DataFrame, out_dir: str) -> ValidationResult:
     table and passing rows to a validated table, and count violations per rule."""
     spark = obs.sparkSession
     flagged = flag_rules(obs)
-    flagged.write.mode("overwrite").parquet(f"{out_dir}/flagged")
+    flagged.write.parquet(f"{out_dir}/flagged")
     checked = spark.read.parquet(f"{out_dir}/flagged")
     failing = F.size("failed_rules") > 0
-    checked.where(failing).write.mode("overwrite").parquet(f"{out_dir}/quarantine")
-    checked.where(~failing).drop("failed_rules").write.mode("overwrite").parquet(f"{out_dir}/validated")
+    checked.where(failing).write.parquet(f"{out_dir}/quarantine")
+    checked.where(~failing).drop("failed_rules").write.parquet(f"{out_dir}/validated")
     violations = rule_violations(checked)
     names = RULE_NAMES
     counts = checked.select(F.explode("failed_rules").alias("rule")).groupBy("rule").count()
@@ -196,7 +198,7 @@ def write_quality_filtered(flagged_kept: DataFrame, path: str) -> QualityFilterR
     from wxledger.operators.deliveries import obs_from_kept
 
     spark = flagged_kept.sparkSession
-    obs_from_kept(flagged_kept.where(~F.col("flagged"))).write.mode("overwrite").parquet(path)
+    obs_from_kept(flagged_kept.where(~F.col("flagged"))).write.parquet(path)
     removed = flagged_kept.groupBy("station").agg(F.count_if("flagged").alias("n_removed"))
     return QualityFilterResult(table=spark.read.parquet(path), removed_per_station=removed)
 

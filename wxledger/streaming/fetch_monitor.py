@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from wxledger.plans.commits import CommitLog
 from wxledger.schema import FETCH_LOG_SCHEMA
 
 
@@ -42,10 +43,15 @@ def start_fetch_monitor(
     stream: DataFrame, out_dir: str, checkpoint_dir: str, available_now: bool = True
 ) -> StreamingQuery:
     """Maintain the daily fetch statistics; each micro-batch writes the complete,
-    updated table as a new version (one row per day, so it stays small)."""
+    updated table as a new committed version (one row per day, so it stays small)."""
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{out_dir}/v={batch_id}")
+        log = CommitLog(batch.sparkSession, out_dir)
+        if batch_id in log.committed():
+            return
+        attempt = log.new_attempt()
+        batch.write.parquet(f"{out_dir}/v={batch_id}.{attempt}")
+        log.commit(batch_id, attempt)
 
     writer = (
         daily_fetch_stats(stream)
@@ -59,17 +65,9 @@ def start_fetch_monitor(
 
 
 def read_fetch_monitor(spark: SparkSession, out_dir: str) -> DataFrame:
-    """The newest complete version of the daily fetch statistics."""
-    jvm = spark.sparkContext._jvm
-    root = jvm.org.apache.hadoop.fs.Path(out_dir)
-    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    versions = [
-        int(s.getPath().getName()[2:])
-        for s in fs.listStatus(root)
-        if s.getPath().getName().startswith("v=")
-        and fs.exists(jvm.org.apache.hadoop.fs.Path(s.getPath(), "_SUCCESS"))
-    ]
-    return spark.read.parquet(f"{out_dir}/v={max(versions)}")
+    """The newest committed version of the daily fetch statistics."""
+    versions = CommitLog(spark, out_dir).committed_folders(out_dir, "v")
+    return spark.read.parquet(versions[-1][1])
 
 
 # Reference SQL (DuckDB) of what the monitor converges to.
