@@ -10,6 +10,7 @@ and only the years present in its input.
 
 from __future__ import annotations
 
+import logging
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,6 +21,15 @@ from wxledger.operators.sampling import sample_observations
 from wxledger.operators.validation import RULE_NAMES, flag_rules, rule_violations
 from wxledger.schema import OBS_SCHEMA
 
+log = logging.getLogger("wxledger")
+
+
+def log_rows(title: str, df: DataFrame, limit: int = 50) -> None:
+    """Log a small report table (at most ``limit`` rows) at INFO level."""
+    if log.isEnabledFor(logging.INFO):
+        for row in df.limit(limit).collect():
+            log.info("%s: %s", title, row.asDict())
+
 
 @dataclass
 class PrepareResult:
@@ -35,12 +45,16 @@ def prepare_clean_table(raw: DataFrame, obs_path: str) -> PrepareResult:
     spark = raw.sparkSession
     cleaning.prepare_observations(raw).write.parquet(obs_path)
     obs = load_observations(spark, obs_path)
-    return PrepareResult(
+    result = PrepareResult(
         obs=obs,
         audit=cleaning.cleaning_audit(raw),
         coverage=profiling.clean_coverage(obs),
         summary=analyses.record_summary(obs),
     )
+    log_rows("cleaning counts", result.audit)
+    log_rows("clean coverage", result.coverage)
+    log_rows("record summary", result.summary)
+    return result
 
 
 def load_observations(spark: SparkSession, obs_path: str) -> DataFrame:
@@ -87,6 +101,8 @@ def climate_analysis_run(spark: SparkSession, obs_path: str, out_dir: str) -> An
         path = f"{out_dir}/{name}"
         df.write.parquet(path)
         written[name] = spark.read.parquet(path)
+    log_rows("overall summary", written["overall_summary"])
+    log_rows("temperature-precipitation correlation", written["temp_precip_correlation"])
     return AnalysisRun(
         monthly=written["monthly_temperature"],
         annual_precipitation=written["annual_precipitation"],
@@ -128,11 +144,13 @@ def export_observations_by_year(obs: DataFrame, path: str) -> ExportResult:
         .agg(F.count(F.lit(1)).alias("n_rows"), F.count_distinct("station").alias("n_stations"))
     )
     diff = back.exceptAll(expected).union(expected.exceptAll(back))
-    return ExportResult(
+    result = ExportResult(
         table=table,
         report=back.select(F.col("obs_year").cast("int"), "n_rows", "n_stations"),
         counts_match=diff.isEmpty(),
     )
+    log.info("export by year to %s: read-back counts match: %s", path, result.counts_match)
+    return result
 
 
 @dataclass
@@ -150,7 +168,9 @@ def write_sample(obs: DataFrame, path: str, fraction: float = 0.05, seed: int =
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
     size = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).getContentSummary(p).getLength()
-    return SampleResult(sample=written, n_rows=written.count(), size_bytes=int(size))
+    result = SampleResult(sample=written, n_rows=written.count(), size_bytes=int(size))
+    log.info("sample at %s: %d rows, %d bytes", path, result.n_rows, result.size_bytes)
+    return result
 
 
 @dataclass
@@ -178,6 +198,7 @@ def validate_and_quarantine(obs: DataFrame, out_dir: str) -> ValidationResult:
     rule_counts = all_rules.join(counts, "rule", "left").select(
         "rule", F.coalesce("count", F.lit(0)).alias("n_rows")
     )
+    log_rows("rows failing rule", rule_counts)
     return ValidationResult(
         violations=violations,
         validated=spark.read.parquet(f"{out_dir}/validated"),
@@ -200,6 +221,7 @@ def write_quality_filtered(flagged_kept: DataFrame, path: str) -> QualityFilterR
     spark = flagged_kept.sparkSession
     obs_from_kept(flagged_kept.where(~F.col("flagged"))).write.parquet(path)
     removed = flagged_kept.groupBy("station").agg(F.count_if("flagged").alias("n_removed"))
+    log_rows("station-days removed for quality flags", removed.where("n_removed > 0"), limit=1000)
     return QualityFilterResult(table=spark.read.parquet(path), removed_per_station=removed)
 
 
