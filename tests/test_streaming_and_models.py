@@ -66,3 +66,22 @@ def test_models_meet_targets(spark, mid_dir):
     model = ((m.rmse**2 * m.n_test).sum() / m.n_test.sum()) ** 0.5
     base = ((m.baseline_rmse**2 * m.n_test).sum() / m.n_test.sum()) ** 0.5
     assert model <= base
+
+
+def test_alert_stream_equals_one_pass_and_survives_restart(spark, small_dir, scratch_dir):
+    from wxledger.operators.deliveries import dated_deliveries
+
+    log = read_table(spark, small_dir, "fetch_log")
+    deliveries = read_table(spark, small_dir, "station_daily")
+    landing = land(spark, small_dir, scratch_dir)
+    # Made-up thresholds low and high enough that the small tables raise alerts.
+    expected = streams.alert_candidates(dated_deliveries(deliveries, log), heat_c=30.0, cold_c=-10.0)
+    for _ in range(2):  # the second run restarts on the same checkpoint
+        q = streams.start_extreme_alerts(
+            streams.delivery_stream(spark, landing, 1), log, f"{scratch_dir}/alerts", f"{scratch_dir}/ck",
+            heat_c=30.0, cold_c=-10.0,
+        )
+        q.awaitTermination()
+    got = streams.read_alerts(spark, f"{scratch_dir}/alerts")
+    assert got.count() > 0
+    assert_same_rows(got.toPandas(), expected.toPandas())
