@@ -24,15 +24,18 @@ def test_monthly_analysis_has_partial_aggregation(spark, small_dir):
     assert "ArrowEvalPython" not in text
 
 
-def test_current_table_shuffles_deliveries_once(spark, small_dir):
+def test_current_values_combine_before_each_shuffle(spark, small_dir):
     spark.conf.set("spark.sql.adaptive.enabled", "false")
     try:
         latest = deliveries.latest_observations(
             read_table(spark, small_dir, "station_daily"), read_table(spark, small_dir, "fetch_log")
         )
         text = plan(latest)
-        # One hash exchange on (station, obs_date); the fetch log arrives by broadcast.
-        assert text.count("Exchange hashpartitioning") == 1
+        # Two levels (delivery, then day), each a partial aggregate before its
+        # exchange and a final one after; the fetch log arrives by broadcast.
+        assert text.count("Exchange hashpartitioning") == 2
+        assert text.count("partial_max") >= 2
+        assert "BroadcastHashJoin" in text
     finally:
         spark.conf.set("spark.sql.adaptive.enabled", "true")
 

@@ -2,11 +2,12 @@
 
 A station is fetched again and again; every fetch re-delivers recent days and
 sometimes corrects old ones.  The *current* table ("latest") keeps, per station
-and day, the row of the most recently requested fetch.  It is one aggregation
-keyed by ``(station, obs_date)``: the deliveries are hash-partitioned once on
-that key, and every later aggregation whose key contains it reuses the layout,
-so the whole choice costs a single shuffle of the delivery rows.  The key is
-fine-grained, so a station fetched many times a day does not make a hot task.
+and day, the row of the most recently requested fetch.  It is a two-level
+aggregation: first per delivery (station, day, fetch), then per station-day.
+Both levels are mergeable (a maximum and a count), so Spark combines rows
+map-side before each shuffle: repeated lines collapse before they move, and a
+station-day delivered very many times reaches its reducer as at most one row per
+map task, never as one task holding all its copies.
 """
 
 from __future__ import annotations
@@ -62,12 +63,12 @@ def kept_deliveries(
     obs_date, requested_at, fetch_id, tmax, tmin, prcp (tenths), the carried
     cells as ``raw_<column>``, and n_deliveries, the number of distinct fetches of that day.
     """
-    rows = dated_deliveries(deliveries, fetch_log, carry).repartition(*DAY_KEY)
+    rows = dated_deliveries(deliveries, fetch_log, carry)
     order = _newest_first_key(
         "requested_at", "fetch_id", "tmax", "tmin", "prcp", *[f"raw_{c}" for c in carry]
     )
-    # Both groupings contain the day key, so they reuse the one hash partitioning:
-    # first one row per delivery (fetch), then the newest delivery per day.
+    # One row per delivery (fetch), then the newest delivery per day; both levels
+    # aggregate partially before their shuffle.
     per_fetch = rows.groupBy(*DAY_KEY, "fetch_id").agg(F.max(order).alias("kept"))
     agg = per_fetch.groupBy(*DAY_KEY).agg(
         F.max("kept").alias("kept"), F.count(F.lit(1)).alias("n_deliveries")
@@ -104,10 +105,11 @@ def revision_changes(deliveries: DataFrame, fetch_log: DataFrame) -> DataFrame:
     deliveries, with the first and the latest delivered values in units.
 
     A delivery's values are its fetch's largest triple (nulls lowest); the number
-    of versions counts every distinct delivered triple.  All groupings contain
-    the day key and share one hash partitioning of the delivery rows.
+    of versions counts every distinct delivered triple.  Every grouping is
+    mergeable and combines map-side, so many copies of one station-day never
+    gather in one task.
     """
-    rows = dated_deliveries(deliveries, fetch_log).repartition(*DAY_KEY).withColumn(
+    rows = dated_deliveries(deliveries, fetch_log).withColumn(
         "triple", F.struct("tmax", "tmin", "prcp")
     )
     versions = (

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wxledger.operators.cleaning import OBS_CTE
@@ -34,11 +34,25 @@ def rules() -> dict:
 
 def flag_rules(obs: DataFrame) -> DataFrame:
     """Add ``failed_rules``: the names of the rules each row breaks, the duplicate-key
-    rule included (a station-day present in more than one row)."""
-    dup = F.count(F.lit(1)).over(Window.partitionBy("station", "obs_date")) > 1
+    rule included (a station-day present in more than one row).
+
+    Repeated station-days are found by a count that combines map-side and joined
+    back on the key (null stations matching each other), a join adaptive execution
+    can split when one station-day holds very many copies.
+    """
+    repeated = (
+        obs.groupBy("station", "obs_date")
+        .agg(F.count(F.lit(1)).alias("_copies"))
+        .where(F.col("_copies") > 1)
+        .select(F.col("station").alias("_s"), F.col("obs_date").alias("_d"), F.lit(True).alias("_dup"))
+    )
+    keyed = obs.join(
+        repeated, obs["station"].eqNullSafe(repeated["_s"]) & (obs["obs_date"] == repeated["_d"]), "left"
+    )
+    dup = F.coalesce(F.col("_dup"), F.lit(False))
     failed = [F.when(F.coalesce(cond, F.lit(False)), F.lit(name)) for name, cond in rules().items()]
     failed.append(F.when(dup, F.lit("duplicate_key")))
-    return obs.withColumn("failed_rules", F.array_compact(F.array(*failed)))
+    return keyed.select(*obs.columns, F.array_compact(F.array(*failed)).alias("failed_rules"))
 
 
 def rule_violations(flagged: DataFrame) -> DataFrame:
