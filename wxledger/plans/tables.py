@@ -129,8 +129,12 @@ def export_observations_by_year(obs: DataFrame, path: str) -> ExportResult:
     expected = obs.groupBy("obs_year").agg(
         F.count(F.lit(1)).alias("n_rows"), F.count_distinct("station").alias("n_stations")
     )
+    # Each year is spread over all shuffle partitions by a hash of the station-day,
+    # so no task writes a whole year (or a whole station) and files per year stay
+    # bounded by the partition count.
+    spread = F.pmod(F.xxhash64("station", "obs_date"), F.lit(1 << 20))
     (
-        obs.repartition("obs_year")
+        obs.repartition("obs_year", spread)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("obs_year")
