@@ -136,7 +136,7 @@ def measure_parse_audit(deliveries: DataFrame) -> DataFrame:
     return wide.selectExpr(f"inline(array({rows}))")
 
 
-# Reference SQL (DuckDB) for the raw and obs tables, composed by the query oracles.
+# Reference SQL (DuckDB) for the raw and obs tables, composed by the SQL of each job.
 RAW_CTE = r"""
 raw AS (
   SELECT station,

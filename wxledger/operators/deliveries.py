@@ -262,7 +262,7 @@ def obs_from_kept(kept: DataFrame) -> DataFrame:
     ).select(*OBS_COLUMNS)
 
 
-# Reference SQL (DuckDB) for the current table, composed by the query oracles.
+# Reference SQL (DuckDB) for the current table, composed by the SQL of each job.
 NUM = r"CASE WHEN regexp_full_match(trim({c}), '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)') THEN CAST(trim({c}) AS DOUBLE) END"
 DAY = (
     r"CASE WHEN regexp_full_match({c}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}') "
