@@ -115,23 +115,19 @@ def measure_parse_audit(deliveries: DataFrame) -> DataFrame:
     """Per measure column, how its text cells read: absent, empty, NaN-like,
     sentinel, number or other text.  The six counts add up to the row count.
 
-    One pass over the table: each row is classified per column and the counts
-    are summed with conditional aggregates, then unpivoted to one row per column.
+    One pass over the table: each cell is classified once, the classes are
+    counted with conditional aggregates, then unpivoted to one row per column.
     """
     classes = ["absent", "empty", "nan", "sentinel", "number", "other"]
-    aggs = []
-    for element in ELEMENTS:
-        c = element.lower()
-        klass = cell_class(c)
-        for k in classes:
-            aggs.append(F.count_if(klass == k).alias(f"{c}__{k}"))
-    wide = deliveries.agg(*aggs)
+    columns = [e.lower() for e in ELEMENTS]
+    classed = deliveries.select(*[cell_class(c).alias(c) for c in columns])
+    aggs = [F.count_if(F.col(c) == k).alias(f"{c}__{k}") for c in columns for k in classes]
+    wide = classed.agg(*aggs)
     rows = ", ".join(
         "struct('{c}' AS column_name, {cols})".format(
-            c=element.lower(),
-            cols=", ".join(f"`{element.lower()}__{k}` AS n_{k}" for k in classes),
+            c=c, cols=", ".join(f"`{c}__{k}` AS n_{k}" for k in classes)
         )
-        for element in ELEMENTS
+        for c in columns
     )
     return wide.selectExpr(f"inline(array({rows}))")
 
