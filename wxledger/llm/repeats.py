@@ -248,6 +248,17 @@ def _groups(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[list, list, lis
         yield group
 
 
+def text_without_repeats(docs: DataFrame, length: int) -> DataFrame:
+    """doc_id and text after ``remove_repeats``, without characters that lost some bytes."""
+
+    def decoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            texts = [kept.as_py().decode("utf-8", "ignore") for kept in batch["kept"]]
+            yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(texts, pa.string())], ["doc_id", "text"])
+
+    return remove_repeats(docs, length).select("doc_id", "kept").mapInArrow(decoded, "doc_id long, text string")
+
+
 def remove_repeats(docs: DataFrame, length: int = 400) -> DataFrame:
     """Remove every byte of a text that a repeated string covers; ``docs`` has doc_id and text.
 
