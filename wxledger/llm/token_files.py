@@ -21,7 +21,13 @@ from wxledger.llm.common import stored
 from wxledger.session import read_table
 
 #: Words kept in a worker's table; a full table starts anew, which changes no result.
-MAX_WORDS = 400_000
+MAX_WORDS = 800_000
+
+#: New words encoded as one text.
+WORDS_AT_ONCE = 500
+
+#: Texts whose new words are encoded together.
+TEXTS_AT_ONCE = 200
 
 #: The id that ends each document.
 END_ID = 2
@@ -30,25 +36,61 @@ END_ID = 2
 LENGTHS = (np.arange(256)[:, None] >> np.array([0, 2, 4, 6]) & 3) + 1
 
 
-class WordIds(dict):
-    """Packed ids by word, from a tokenizer whose pieces never cross white space."""
+def _base_words(word: str) -> tuple[str, ...]:
+    """Simpler words whose ids make up those of ``word``.
 
-    def __init__(self, tokenizer: Tokenizer, dtype: str):
-        super().__init__()
-        self.tokenizer, self.dtype = tokenizer, dtype
-
-    def __missing__(self, word: str) -> bytes:
-        if len(word) > 1 and word[-1] in ".," and word[-2].isalpha():
-            ids = self[word[:-1]] + self[word[-1]]  # punctuation after a letter is a piece of its own
-        elif word.isascii() and word.isalpha() and not word.islower():
-            ids = self[word.lower()]  # the tokenizer ignores case
-        else:
-            ids = np.array(self.tokenizer.encode(word, add_special_tokens=False).ids, self.dtype).tobytes()
-        if len(word) <= 40:
-            if len(self) >= MAX_WORDS:
-                self.clear()
-            self[word] = ids
-        return ids
+    Punctuation after a letter is a piece of its own, and the tokenizer ignores case.
+    """
+    if len(word) > 1 and word[-1] in ".," and word[-2].isalpha():
+        return (*_base_words(word[:-1]), word[-1])
+    return (word.lower() if word.isascii() and word.isalpha() else word,)
+
+
+class WordIds:
+    """Encodes texts word by word, with a tokenizer whose pieces never cross white space."""
+
+    def __init__(self, content: str, dtype: str):
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # a task has one core
+        self.tokenizer, self.dtype = Tokenizer.from_str(content), dtype
+        self.known: dict[str, bytes] = {}
+        vocabulary = self.tokenizer.get_vocab(with_added_tokens=True)
+        self.ends = np.zeros(max(vocabulary.values()) + 1, bool)
+        self.ends[[i for token, i in vocabulary.items() if token.endswith("</w>")]] = True
+
+    def _ids(self, texts: list[str]) -> list[list[int]]:
+        return [encoding.ids for encoding in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+    def _learn(self, new: set[str]) -> None:
+        parts = {word: _base_words(word) for word in new}
+        bases = list({base for own in parts.values() for base in own} - self.known.keys())
+        # A word of letters is one piece: many are encoded as one text, and cut at word ends.
+        letters = [base for base in bases if base.isalpha()]
+        for i in range(0, len(letters), WORDS_AT_ONCE):
+            own = letters[i : i + WORDS_AT_ONCE]
+            ids = np.array(self._ids([" ".join(own)])[0], self.dtype)
+            ends = np.flatnonzero(self.ends[ids]) + 1
+            if len(ends) == len(own):
+                packed, starts = ids.tobytes(), [0, *ends.tolist()]
+                size = ids.itemsize
+                for base, first, end in zip(own, starts, starts[1:]):
+                    self.known[base] = packed[first * size : end * size]
+        rest = [base for base in bases if base not in self.known]
+        for base, ids in zip(rest, self._ids(rest)):
+            self.known[base] = np.array(ids, self.dtype).tobytes()
+        for word, own in parts.items():
+            self.known[word] = b"".join([self.known[base] for base in own])
+
+    def encode(self, texts: list[str | None]) -> list[bytes]:
+        """Packed ids of each text."""
+        words = [[word for word in (text or "").replace("\n", " ").split(" ") if word] for text in texts]
+        all_words = set().union(*words)
+        new = all_words - self.known.keys()
+        if new:
+            if len(self.known) + len(new) > MAX_WORDS:
+                self.known.clear()
+                new = all_words
+            self._learn(new)
+        return [b"".join([self.known[word] for word in own]) for own in words]
 
 
 _BUILT: dict[int, WordIds] = {}
@@ -59,7 +101,7 @@ def _word_ids(content: str, dtype: str) -> WordIds:
     key = hash(content)
     if key not in _BUILT:
         _BUILT.clear()
-        _BUILT[key] = WordIds(Tokenizer.from_str(content), dtype)
+        _BUILT[key] = WordIds(content, dtype)
     return _BUILT[key]
 
 
@@ -102,8 +144,12 @@ def write_token_files(docs: DataFrame, tokenizer: str) -> tuple[DataFrame, np.nd
     def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words = _word_ids(shared.value, dtype)
         for batch in batches:
-            texts = ((text.as_py() or "").replace("\n", " ").split(" ") for text in batch["text"])
-            ids = [b"".join([words[w] for w in text if w]) + end for text in texts]
+            texts = batch["text"]
+            ids = [
+                own + end
+                for i in range(0, len(texts), TEXTS_AT_ONCE)
+                for own in words.encode(texts.slice(i, TEXTS_AT_ONCE).to_pylist())
+            ]
             yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(ids, pa.binary())], ["doc_id", "ids"])
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
