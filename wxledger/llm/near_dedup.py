@@ -34,6 +34,9 @@ WORDS = (MINIMA + 31) // 32
 #: Six standard errors of the estimate below the least similarity.
 LEAST_ESTIMATE = PERCENT / 100 - 6 * 0.034
 
+#: Documents of other components that one is compared with at a time.
+NEAREST = 8
+
 MAX_KNOWN = 400_000  # word hashes kept in a worker's table
 
 _RANDOM = np.random.default_rng(5)
@@ -151,6 +154,47 @@ def _confirmed(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     )
 
 
+def _nearest_apart(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """For documents outside a bucket's largest component, the most similar ones of other components."""
+    for rows in _buckets(batches):
+        ids, labels, bits = rows
+        kinds, counts = np.unique(labels, return_counts=True)
+        outside = np.flatnonzero(labels != kinds[counts.argmax()])
+        step = max(1, (1 << 21) // len(ids))
+        for i in range(0, len(outside), step):
+            own = outside[i : i + step]
+            differing = np.zeros((len(own), len(ids)), np.int64)
+            for k in range(WORDS):
+                word = bits[own, k][:, None] ^ bits[None, :, k]
+                differing += np.bitwise_count((word | word >> np.uint64(1)) & np.uint64(0x5555555555555555))
+            estimate = (0.75 - differing / MINIMA) / 0.75
+            estimate[labels[own][:, None] == labels[None]] = -1
+            best = np.argpartition(-estimate, min(NEAREST, len(ids)) - 1, axis=1)[:, :NEAREST]
+            near = np.take_along_axis(estimate, best, axis=1) >= LEAST_ESTIMATE
+            a, b = np.repeat(ids[own], near.sum(axis=1)), ids[best[near]]
+            yield pa.RecordBatch.from_arrays([pa.array(np.minimum(a, b)), pa.array(np.maximum(a, b))], ["a", "b"])
+
+
+def _buckets(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Ids, components and packed bits of each bucket; its rows come together."""
+    band, parts = None, []
+    for batch in batches:
+        bands = batch["band"].to_numpy()
+        bits = batch["bits"].flatten().to_numpy().view(np.uint64).reshape(-1, WORDS)
+        ids, labels = batch["doc_id"].to_numpy(), batch["component"].to_numpy()
+        cuts = [0, *(np.flatnonzero(bands[1:] != bands[:-1]) + 1).tolist(), len(bands)]
+        for first, end in zip(cuts, cuts[1:]):
+            if first == end:
+                continue
+            if bands[first] != band:
+                if parts:
+                    yield tuple(np.concatenate(x) for x in zip(*parts))
+                band, parts = bands[first], []
+            parts.append((ids[first:end], labels[first:end], bits[first:end]))
+    if parts:
+        yield tuple(np.concatenate(x) for x in zip(*parts))
+
+
 def _across(pairs: DataFrame, labels: DataFrame) -> DataFrame:
     """The pairs whose documents are in different components so far."""
     pairs = pairs.join(labels.toDF("a", "in_a"), "a", "left").join(labels.toDF("b", "in_b"), "b", "left")
@@ -169,8 +213,9 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     kept (whether the document is that one).  Rows with equal doc_id are each returned.
 
     In a large group of near copies not every pair is compared.  Each candidate is first
-    compared with the smallest and the largest document of its buckets; after that, only
-    pairs from components that are still apart.
+    compared with the smallest and the largest document of its buckets; after that, with
+    the most similar ones, by the estimate, of components that are still apart, as long as
+    this links any.
     """
     texts = docs.select(F.col("doc_id").cast("long"), "text")
     schema = "doc_id long, n_shingles long, digest binary, bands array<long>, bits array<long>"
@@ -210,21 +255,21 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     rest = _across(likely.join(best, ["a", "b"], "left_anti"), labels)
     links = stored(links.union(_confirmed(rest, sets)), "links")
     labels = stored(components(links), "labels")
-    # Buckets whose documents are still apart: compare those from different components.
-    placed = crowded.join(labels.toDF("doc_id", "component"), "doc_id", "left").withColumn(
-        "component", F.coalesce("component", "doc_id")
-    )
-    split = placed.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high"))
-    placed = placed.join(split.filter("low < high").select("band"), "band")
-    cross = (
-        placed.toDF("band", "a", "in_a")
-        .join(placed.toDF("band", "b", "in_b"), "band")
-        .filter("in_a < in_b")
-        .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
-        .distinct()
-    )
-    cross = _likely(cross.join(likely, ["a", "b"], "left_anti"), signatures)
-    links = stored(links.union(_confirmed(cross, sets)), "links")
+    # Buckets whose documents are still apart: compare those from different components,
+    # the most similar first, until that links no more.
+    crowded = stored(crowded.join(signatures.select("doc_id", "bits"), "doc_id"), "crowded_buckets")
+    while True:
+        placed = crowded.join(labels.toDF("doc_id", "component"), "doc_id", "left").withColumn(
+            "component", F.coalesce("component", "doc_id")
+        )
+        split = placed.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high"))
+        apart = placed.join(split.filter("low < high").select("band"), "band").repartition("band")
+        pairs = apart.sortWithinPartitions("band").mapInArrow(_nearest_apart, "a long, b long").distinct()
+        new = stored(_confirmed(pairs, sets), "links")
+        if new.isEmpty():
+            break
+        links = stored(links.union(new), "links")
+        labels = stored(components(links), "labels")
 
     labels = components(links).toDF("class_id", "component")
     return (
