@@ -248,13 +248,15 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
 
     sets = stored(texts.mapInArrow(full_sets, "doc_id long, set array<long>"), "shingle_sets")
 
+    def joined(labels: DataFrame, links: DataFrame) -> DataFrame:
+        """The components after more links; those so far are stars around their label."""
+        return stored(components(labels.toDF("a", "b").union(links)), "labels")
+
     # The most similar candidate of each document first: it settles most groups.
     best = likely.groupBy("b").agg(F.max_by("a", "estimate").alias("a")).select("a", "b")
-    links = stored(_confirmed(best, sets), "links")
-    labels = stored(components(links), "labels")
+    labels = stored(components(_confirmed(best, sets)), "labels")
     rest = _across(likely.join(best, ["a", "b"], "left_anti"), labels)
-    links = stored(links.union(_confirmed(rest, sets)), "links")
-    labels = stored(components(links), "labels")
+    labels = joined(labels, _confirmed(rest, sets))
     # Buckets whose documents are still apart: compare those from different components,
     # the most similar first, until that links no more.
     crowded = stored(crowded.join(signatures.select("doc_id", "bits"), "doc_id"), "crowded_buckets")
@@ -268,14 +270,12 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
         new = stored(_confirmed(pairs, sets), "links")
         if new.isEmpty():
             break
-        links = stored(links.union(new), "links")
-        labels = stored(components(links), "labels")
+        labels = joined(labels, new)
 
-    labels = components(links).toDF("class_id", "component")
     return (
         signatures.select("doc_id", "n_shingles", "digest")
         .join(classes, "digest", "left")
-        .join(labels, "class_id", "left")
+        .join(labels.toDF("class_id", "component"), "class_id", "left")
         .select("doc_id", "n_shingles", F.coalesce("component", "class_id", "doc_id").alias("component_id"))
         .withColumn("kept", F.col("doc_id") == F.col("component_id"))
     )
