@@ -54,7 +54,7 @@ def frame_rows(df: pd.DataFrame) -> list[list]:
     return sorted(rows, key=_sort_key)
 
 
-def assert_same_rows(actual: pd.DataFrame, expected: pd.DataFrame, rel=1e-9, abs_tol=2e-6):
+def assert_same_rows(actual: pd.DataFrame, expected: pd.DataFrame, rel=1e-9, abs_tol=1e-9):
     """Rows equal as multisets, floats within tolerance; column names must match."""
     assert list(actual.columns) == list(expected.columns), (list(actual.columns), list(expected.columns))
     a, e = frame_rows(actual), frame_rows(expected)

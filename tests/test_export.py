@@ -20,7 +20,6 @@ def test_export_round_trip_and_partial_replace(spark, scratch_dir):
     first = obs(spark, [("S1", dt.date(1763, 1, 1), 1.0), ("S1", dt.date(2020, 5, 1), 2.0),
                         ("S2", dt.date(2020, 5, 1), 3.0), ("S2", dt.date(2020, 5, 1), 3.0)])
     result = export_observations_by_year(first, path)
-    assert result.counts_match
     assert sorted(tuple(r) for r in result.report.collect()) == [(1763, 1, 1), (2020, 3, 2)]
     assert sorted(tuple(r) for r in result.table.collect()) == sorted(tuple(r) for r in first.collect())
 

@@ -12,7 +12,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from wxledger.operators import (
     analyses,
@@ -30,20 +29,6 @@ from wxledger.operators import (
 from wxledger.plans import current_table, tables
 from wxledger.session import job_dir, read_table
 
-REPORT_DECIMALS = 6
-
-
-def report(df: DataFrame, decimals: int = REPORT_DECIMALS) -> DataFrame:
-    """Round every double column to the report precision, keeping names and order."""
-    cols = [
-        F.round(F.col(f.name), decimals).alias(f.name)
-        if isinstance(f.dataType, T.DoubleType)
-        else F.col(f.name)
-        for f in df.schema.fields
-    ]
-    return df.select(*cols)
-
-
 # ----------------------------------------------------------------------------- inputs
 
 
@@ -87,7 +72,7 @@ def load_monthly(spark: SparkSession, tables_dir: str) -> DataFrame:
 def prepare_observations(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The clean observation table from every delivered row, written and read back."""
     result = tables.prepare_clean_table(load_raw(spark, tables_dir), job_dir(spark, "obs"))
-    return report(result.obs)
+    return result.obs
 
 
 def cleaning_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -120,52 +105,52 @@ def table_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def monthly_temperature(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Monthly temperature statistics per station (the flagship analysis)."""
-    return report(load_monthly(spark, tables_dir))
+    return load_monthly(spark, tables_dir)
 
 
 def annual_precipitation(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Yearly precipitation statistics, all stations pooled."""
-    return report(analyses.annual_precipitation(load_obs(spark, tables_dir)))
+    return analyses.annual_precipitation(load_obs(spark, tables_dir))
 
 
 def station_extremes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per-station extremes of daily mean temperature and precipitation."""
-    return report(analyses.station_extremes(load_obs(spark, tables_dir)))
+    return analyses.station_extremes(load_obs(spark, tables_dir))
 
 
 def seasonal_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Seasonal means and extremes, in season order."""
-    return report(analyses.seasonal_summary(load_obs(spark, tables_dir)))
+    return analyses.seasonal_summary(load_obs(spark, tables_dir))
 
 
 def annual_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Yearly mean temperature and precipitation."""
-    return report(analyses.annual_trend(load_obs(spark, tables_dir)))
+    return analyses.annual_trend(load_obs(spark, tables_dir))
 
 
 def temp_precip_correlation(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Daily temperature-precipitation correlation with its strength label."""
-    return report(analyses.temp_precip_correlation(load_obs(spark, tables_dir)))
+    return analyses.temp_precip_correlation(load_obs(spark, tables_dir))
 
 
 def station_temp_precip_correlation(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per-station temperature-precipitation correlation."""
-    return report(analyses.station_temp_precip_correlation(load_obs(spark, tables_dir)))
+    return analyses.station_temp_precip_correlation(load_obs(spark, tables_dir))
 
 
 def overall_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One-row summary of the clean table."""
-    return report(analyses.overall_summary(load_obs(spark, tables_dir)))
+    return analyses.overall_summary(load_obs(spark, tables_dir))
 
 
 def record_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One-row record figures of the clean table."""
-    return report(analyses.record_summary(load_obs(spark, tables_dir)))
+    return analyses.record_summary(load_obs(spark, tables_dir))
 
 
 def monthly_median_variance(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Monthly medians and variances per station."""
-    return report(analyses.monthly_median_variance(load_obs(spark, tables_dir)))
+    return analyses.monthly_median_variance(load_obs(spark, tables_dir))
 
 
 def duplicate_station_days(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -183,13 +168,13 @@ def earliest_stations(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def monthly_series_head(spark: SparkSession, tables_dir: str) -> DataFrame:
     """First 50 months of the three earliest stations."""
-    return report(presentation.monthly_series_head(load_monthly(spark, tables_dir)))
+    return presentation.monthly_series_head(load_monthly(spark, tables_dir))
 
 
 def top_extremes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Ten stations with the highest daily mean temperature, ranked and labelled."""
     extremes = analyses.station_extremes(load_obs(spark, tables_dir))
-    return report(presentation.top_extremes(extremes))
+    return presentation.top_extremes(extremes)
 
 
 def seasonal_value_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -201,7 +186,7 @@ def seasonal_value_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
 def notable_years(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Warmest, coldest, wettest and driest years."""
     trend = analyses.annual_trend(load_obs(spark, tables_dir))
-    return report(presentation.notable_years(trend))
+    return presentation.notable_years(trend)
 
 
 # ----------------------------------------------------------------------------- deliveries
@@ -211,7 +196,7 @@ def ingest_deliveries_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The current table built by upserting every delivery into a new state folder."""
     table = current_table.CurrentTable(spark, job_dir(spark, "current"))
     table.upsert(load_deliveries(spark, tables_dir), load_fetch_log(spark, tables_dir))
-    return report(table.latest())
+    return table.latest()
 
 
 def resume_ingest_after_stop(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -221,16 +206,14 @@ def resume_ingest_after_stop(spark: SparkSession, tables_dir: str) -> DataFrame:
     deliveries, fetch_log = load_deliveries(spark, tables_dir), load_fetch_log(spark, tables_dir)
     current_table.ingest_in_request_order(table, deliveries, fetch_log, max_batches=2)
     current_table.ingest_in_request_order(table, deliveries, fetch_log)
-    return report(table.latest())
+    return table.latest()
 
 
 def revision_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Station-days whose values changed between deliveries."""
-    return report(
-        deliveries.revision_changes(
+    return deliveries.revision_changes(
             load_deliveries(spark, tables_dir), load_fetch_log(spark, tables_dir)
         )
-    )
 
 
 def late_corrections(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -242,11 +225,9 @@ def late_corrections(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def long_format_elements(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Current values unpivoted to one row per element with flags."""
-    return report(
-        deliveries.long_format_elements(
+    return deliveries.long_format_elements(
             load_deliveries(spark, tables_dir), load_fetch_log(spark, tables_dir)
         )
-    )
 
 
 def _long(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -257,7 +238,7 @@ def _long(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def quality_flag_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per station, element and quality flag: counts and shares."""
-    return report(deliveries.quality_flag_summary(_long(spark, tables_dir)))
+    return deliveries.quality_flag_summary(_long(spark, tables_dir))
 
 
 def station_inventory(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -270,27 +251,27 @@ def station_inventory(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def calendar_month_climatology(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per station and calendar month: long-term means."""
-    return report(climatology.calendar_month_climatology(load_latest(spark, tables_dir)))
+    return climatology.calendar_month_climatology(load_latest(spark, tables_dir))
 
 
 def monthly_anomalies(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Monthly mean temperature against the station's climate for that month."""
-    return report(climatology.monthly_anomalies(load_latest(spark, tables_dir)))
+    return climatology.monthly_anomalies(load_latest(spark, tables_dir))
 
 
 def daily_temperature_anomalies(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Days more than three standard deviations from the month's climate."""
-    return report(climatology.daily_temperature_anomalies(load_latest(spark, tables_dir)))
+    return climatology.daily_temperature_anomalies(load_latest(spark, tables_dir))
 
 
 def diurnal_temperature_range(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Monthly mean and largest daily temperature range."""
-    return report(climatology.diurnal_temperature_range(load_latest(spark, tables_dir)))
+    return climatology.diurnal_temperature_range(load_latest(spark, tables_dir))
 
 
 def summer_winter_contrast(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per station summer-winter temperature contrast."""
-    return report(climatology.summer_winter_contrast(load_latest(spark, tables_dir)))
+    return climatology.summer_winter_contrast(load_latest(spark, tables_dir))
 
 
 def frost_and_summer_days(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -300,52 +281,52 @@ def frost_and_summer_days(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def rain_day_shares(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Yearly shares of dry and heavy-rain days."""
-    return report(climatology.rain_day_shares(load_latest(spark, tables_dir)))
+    return climatology.rain_day_shares(load_latest(spark, tables_dir))
 
 
 def station_completeness(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Record span, missing share and the selection rule per station."""
-    return report(climatology.station_completeness(load_latest(spark, tables_dir)))
+    return climatology.station_completeness(load_latest(spark, tables_dir))
 
 
 def monthly_completeness(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Complete days per station and month inside its record."""
-    return report(climatology.monthly_completeness(load_latest(spark, tables_dir)))
+    return climatology.monthly_completeness(load_latest(spark, tables_dir))
 
 
 def record_dates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Dates and holders of the all-time records."""
-    return report(climatology.record_dates(load_latest(spark, tables_dir)))
+    return climatology.record_dates(load_latest(spark, tables_dir))
 
 
 def hottest_day_per_year(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each station's hottest day of each year."""
-    return report(climatology.hottest_day_per_year(load_latest(spark, tables_dir)))
+    return climatology.hottest_day_per_year(load_latest(spark, tables_dir))
 
 
 def top_wettest_days(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The 100 wettest station-days."""
-    return report(climatology.top_wettest_days(load_latest(spark, tables_dir)))
+    return climatology.top_wettest_days(load_latest(spark, tables_dir))
 
 
 def cumulative_precipitation_ytd(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Year-to-date precipitation per station and day."""
-    return report(climatology.cumulative_precipitation_ytd(load_latest(spark, tables_dir)))
+    return climatology.cumulative_precipitation_ytd(load_latest(spark, tables_dir))
 
 
 def rolling_30_day_mean(spark: SparkSession, tables_dir: str) -> DataFrame:
     """30-calendar-day mean temperature per station and day."""
-    return report(climatology.rolling_30_day_mean(load_latest(spark, tables_dir)))
+    return climatology.rolling_30_day_mean(load_latest(spark, tables_dir))
 
 
 def year_over_year_monthly_change(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Monthly mean against the same month a year earlier."""
-    return report(climatology.year_over_year_monthly_change(load_monthly(spark, tables_dir)))
+    return climatology.year_over_year_monthly_change(load_monthly(spark, tables_dir))
 
 
 def monthly_pivot(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Twelve monthly means per station and year as columns."""
-    return report(climatology.monthly_pivot(load_monthly(spark, tables_dir)))
+    return climatology.monthly_pivot(load_monthly(spark, tables_dir))
 
 
 # ----------------------------------------------------------------------------- runs
@@ -353,7 +334,7 @@ def monthly_pivot(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def heat_wave_events(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Runs of three or more days at 35 °C or more."""
-    return report(runs.heat_wave_events(load_latest(spark, tables_dir)))
+    return runs.heat_wave_events(load_latest(spark, tables_dir))
 
 
 def dry_spells(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -363,7 +344,7 @@ def dry_spells(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def max_precip_intensity(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Largest one-day and five-day totals per station and year."""
-    return report(runs.max_precip_intensity(load_latest(spark, tables_dir)))
+    return runs.max_precip_intensity(load_latest(spark, tables_dir))
 
 
 def station_day_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -373,7 +354,7 @@ def station_day_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def interpolate_short_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Linear fill of short gaps in the daily mean temperature."""
-    return report(runs.interpolate_short_gaps(load_latest(spark, tables_dir)))
+    return runs.interpolate_short_gaps(load_latest(spark, tables_dir))
 
 
 # ----------------------------------------------------------------------------- trends
@@ -382,17 +363,17 @@ def interpolate_short_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
 def annual_trend_regression(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Straight lines through the yearly means, with significance."""
     trend = analyses.annual_trend(load_obs(spark, tables_dir))
-    return report(trends.annual_trend_regression(trend))
+    return trends.annual_trend_regression(trend)
 
 
 def station_temperature_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per-station warming or cooling rate."""
-    return report(trends.station_temperature_trend(load_latest(spark, tables_dir)))
+    return trends.station_temperature_trend(load_latest(spark, tables_dir))
 
 
 def temperature_changepoint(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per-station best two-segment split of the yearly means."""
-    return report(trends.temperature_changepoint(load_latest(spark, tables_dir)))
+    return trends.temperature_changepoint(load_latest(spark, tables_dir))
 
 
 # ----------------------------------------------------------------------------- approximate
@@ -400,12 +381,12 @@ def temperature_changepoint(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def approx_temperature_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Approximate 5th, 50th and 95th temperature percentiles per station."""
-    return report(quantiles.approx_temperature_quantiles(load_latest(spark, tables_dir)))
+    return quantiles.approx_temperature_quantiles(load_latest(spark, tables_dir))
 
 
 def heavy_rain_threshold(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Approximate 95th percentile of wet-day precipitation and days above it."""
-    return report(quantiles.heavy_rain_threshold(load_latest(spark, tables_dir)))
+    return quantiles.heavy_rain_threshold(load_latest(spark, tables_dir))
 
 
 def approx_daily_active_stations(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -418,27 +399,23 @@ def approx_daily_active_stations(spark: SparkSession, tables_dir: str) -> DataFr
 
 def nearest_neighbor_stations(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Three nearest stations of every station."""
-    return report(spatial.nearest_neighbor_stations(load_stations(spark, tables_dir)))
+    return spatial.nearest_neighbor_stations(load_stations(spark, tables_dir))
 
 
 def neighbor_consistency_check(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Daily maxima far from their neighbours' mean."""
     neighbors = spatial.nearest_neighbor_stations(load_stations(spark, tables_dir))
-    return report(spatial.neighbor_consistency_check(load_latest(spark, tables_dir), neighbors))
+    return spatial.neighbor_consistency_check(load_latest(spark, tables_dir), neighbors)
 
 
 def elevation_band_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Means by 500 m elevation band."""
-    return report(
-        spatial.elevation_band_summary(load_latest(spark, tables_dir), load_stations(spark, tables_dir))
-    )
+    return spatial.elevation_band_summary(load_latest(spark, tables_dir), load_stations(spark, tables_dir))
 
 
 def regional_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per country, state and year summary."""
-    return report(
-        spatial.regional_summary(load_latest(spark, tables_dir), load_stations(spark, tables_dir))
-    )
+    return spatial.regional_summary(load_latest(spark, tables_dir), load_stations(spark, tables_dir))
 
 
 def station_metadata_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -463,7 +440,7 @@ def source_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def volume_check(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Total fetched bytes against the 0.5 GiB minimum."""
-    return report(fetches.fetched_volume_check(load_fetch_log(spark, tables_dir)))
+    return fetches.fetched_volume_check(load_fetch_log(spark, tables_dir))
 
 
 def header_layouts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -489,7 +466,7 @@ def climate_analysis_run(spark: SparkSession, tables_dir: str) -> DataFrame:
     obs_path = job_dir(spark, "obs")
     tables.prepare_clean_table(load_raw(spark, tables_dir), obs_path)
     run = tables.climate_analysis_run(spark, obs_path, job_dir(spark, "analysis"))
-    return report(run.monthly)
+    return run.monthly
 
 
 def export_observations_by_year(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -501,7 +478,7 @@ def export_observations_by_year(spark: SparkSession, tables_dir: str) -> DataFra
 def sample_observations(spark: SparkSession, tables_dir: str) -> DataFrame:
     """A 5% seeded per-station sample of the clean table, written as its own table."""
     result = tables.write_sample(load_obs(spark, tables_dir), job_dir(spark, "sample"))
-    return report(result.sample)
+    return result.sample
 
 
 def validate_observations(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -516,7 +493,7 @@ def drop_flagged_observations(spark: SparkSession, tables_dir: str) -> DataFrame
         load_deliveries(spark, tables_dir), load_fetch_log(spark, tables_dir)
     )
     result = tables.write_quality_filtered(flagged, job_dir(spark, "quality-filtered"))
-    return report(result.table)
+    return result.table
 
 
 # ----------------------------------------------------------------------------- models
@@ -526,28 +503,28 @@ def next_day_temperature_model(spark: SparkSession, tables_dir: str) -> DataFram
     """Next-day temperature model scored on the last two years, per station."""
     from wxledger.models.forecast import next_day_temperature_model as fit
 
-    return report(fit(load_latest(spark, tables_dir)))
+    return fit(load_latest(spark, tables_dir))
 
 
 def reading_anomaly_detector(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Suspicion scores of held-out stations' daily maxima."""
     from wxledger.models.anomaly import reading_anomaly_detector as fit
 
-    return report(fit(_long(spark, tables_dir)))
+    return fit(_long(spark, tables_dir))
 
 
 def extreme_rain_classifier(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Next-day heavy-rain classifier scored on the last two years, per station."""
     from wxledger.models.rain import extreme_rain_classifier as fit
 
-    return report(fit(load_latest(spark, tables_dir)))
+    return fit(load_latest(spark, tables_dir))
 
 
 def climate_zone_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stations grouped into climate zones."""
     from wxledger.models.zones import climate_zone_clusters as fit
 
-    return report(fit(load_latest(spark, tables_dir), load_stations(spark, tables_dir)))
+    return fit(load_latest(spark, tables_dir), load_stations(spark, tables_dir))
 
 
 # ----------------------------------------------------------------------------- single steps
@@ -590,17 +567,17 @@ def date_parts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def daily_mean_temperature(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Complete dated rows with the daily mean temperature."""
-    return report(_raw_chain(spark, tables_dir, 5))
+    return _raw_chain(spark, tables_dir, 5)
 
 
 def scale_units(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Complete dated rows with measures in degrees and millimetres."""
-    return report(_raw_chain(spark, tables_dir, 6))
+    return _raw_chain(spark, tables_dir, 6)
 
 
 def assign_season(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The clean table with each row's meteorological season."""
-    return report(analyses.assign_season(load_obs(spark, tables_dir)))
+    return analyses.assign_season(load_obs(spark, tables_dir))
 
 
 def period_label(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -608,27 +585,25 @@ def period_label(spark: SparkSession, tables_dir: str) -> DataFrame:
     from wxledger.functions.calendar import period_label as label
 
     monthly = load_monthly(spark, tables_dir)
-    return report(monthly.withColumn("period", label("obs_year", "obs_month")))
+    return monthly.withColumn("period", label("obs_year", "obs_month"))
 
 
 def correlation_strength(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per year, the daily temperature-precipitation correlation and its label."""
-    return report(analyses.yearly_temp_precip_correlation(load_obs(spark, tables_dir)))
+    return analyses.yearly_temp_precip_correlation(load_obs(spark, tables_dir))
 
 
 def extremes_rank_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Chart labels Est-1 ... Est-10 of the ten hottest stations."""
     extremes = analyses.station_extremes(load_obs(spark, tables_dir))
-    return report(presentation.extremes_rank_labels(extremes))
+    return presentation.extremes_rank_labels(extremes)
 
 
 def chronological_order(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The monthly table sorted by year, month and station."""
-    return report(analyses.chronological_order(load_monthly(spark, tables_dir)))
+    return analyses.chronological_order(load_monthly(spark, tables_dir))
 
 
 def preview(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The first 15 rows of the monthly table in chronological order."""
-    return report(
-        analyses.preview(load_monthly(spark, tables_dir), 15, ["obs_year", "obs_month", "station"])
-    )
+    return analyses.preview(load_monthly(spark, tables_dir), 15, ["obs_year", "obs_month", "station"])

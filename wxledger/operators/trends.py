@@ -43,7 +43,8 @@ def annual_trend_regression(trend: DataFrame) -> DataFrame:
     ss_res = F.col("syy") - F.try_divide(F.col("sxy") * F.col("sxy"), F.col("sxx"))
     std_err = F.sqrt(F.try_divide(ss_res, (n - 2) * F.col("sxx")))
     t_stat = F.try_divide(F.col("slope"), std_err)
-    defined = (n >= 3) & (F.col("sxx") > 0) & (ss_res > 0)
+    # Residuals of an exact line are not quite zero in floating point.
+    defined = (n >= 3) & (F.col("sxx") > 0) & (ss_res > F.col("syy") * 1e-12)
     return fit.select(
         "variable",
         "slope",

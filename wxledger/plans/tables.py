@@ -10,7 +10,6 @@ and only the years present in its input.
 
 from __future__ import annotations
 
-import logging
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,14 +20,17 @@ from wxledger.operators.sampling import sample_observations
 from wxledger.operators.validation import RULE_NAMES, flag_rules, rule_violations
 from wxledger.schema import OBS_SCHEMA
 
-log = logging.getLogger("wxledger")
+def print_figures(title: str, df: DataFrame) -> None:
+    """Print a report of one row, or a few fixed ones, as every run of a job does."""
+    for row in df.collect():
+        print(f"{title}: {', '.join(f'{name}={value}' for name, value in row.asDict().items())}")
 
 
-def log_rows(title: str, df: DataFrame, limit: int = 50) -> None:
-    """Log a small report table (at most ``limit`` rows) at INFO level."""
-    if log.isEnabledFor(logging.INFO):
-        for row in df.limit(limit).collect():
-            log.info("%s: %s", title, row.asDict())
+def write_report(df: DataFrame, output_path: str, name: str) -> DataFrame:
+    """Write a report table beside a job's output, as ``<output_path>_<name>``."""
+    path = f"{output_path.rstrip('/')}_{name}"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 @dataclass
@@ -51,9 +53,9 @@ def prepare_clean_table(raw: DataFrame, obs_path: str) -> PrepareResult:
         coverage=profiling.clean_coverage(obs),
         summary=analyses.record_summary(obs),
     )
-    log_rows("cleaning counts", result.audit)
-    log_rows("clean coverage", result.coverage)
-    log_rows("record summary", result.summary)
+    print_figures("cleaning counts", result.audit)
+    print_figures("clean coverage", result.coverage)
+    print_figures("record summary", result.summary)
     return result
 
 
@@ -101,8 +103,8 @@ def climate_analysis_run(spark: SparkSession, obs_path: str, out_dir: str) -> An
         path = f"{out_dir}/{name}"
         df.write.parquet(path)
         written[name] = spark.read.parquet(path)
-    log_rows("overall summary", written["overall_summary"])
-    log_rows("temperature-precipitation correlation", written["temp_precip_correlation"])
+    print_figures("overall summary", written["overall_summary"])
+    print_figures("temperature-precipitation correlation", written["temp_precip_correlation"])
     return AnalysisRun(
         monthly=written["monthly_temperature"],
         annual_precipitation=written["annual_precipitation"],
@@ -118,13 +120,12 @@ def climate_analysis_run(spark: SparkSession, obs_path: str, out_dir: str) -> An
 class ExportResult:
     table: DataFrame
     report: DataFrame
-    counts_match: bool
 
 
 def export_observations_by_year(obs: DataFrame, path: str) -> ExportResult:
     """Write ``obs`` as Parquet partitioned by year, replacing only the years present
     in this input (dynamic partition overwrite), then read it back and compare the
-    per-year counts with what was written."""
+    per-year counts with what was written; a difference is an error."""
     spark = obs.sparkSession
     expected = obs.groupBy("obs_year").agg(
         F.count(F.lit(1)).alias("n_rows"), F.count_distinct("station").alias("n_stations")
@@ -148,13 +149,9 @@ def export_observations_by_year(obs: DataFrame, path: str) -> ExportResult:
         .agg(F.count(F.lit(1)).alias("n_rows"), F.count_distinct("station").alias("n_stations"))
     )
     diff = back.exceptAll(expected).union(expected.exceptAll(back))
-    result = ExportResult(
-        table=table,
-        report=back.select(F.col("obs_year").cast("int"), "n_rows", "n_stations"),
-        counts_match=diff.isEmpty(),
-    )
-    log.info("export by year to %s: read-back counts match: %s", path, result.counts_match)
-    return result
+    if not diff.isEmpty():
+        raise RuntimeError(f"export by year to {path}: the rows read back differ from those written")
+    return ExportResult(table=table, report=back.select(F.col("obs_year").cast("int"), "n_rows", "n_stations"))
 
 
 @dataclass
@@ -173,7 +170,7 @@ def write_sample(obs: DataFrame, path: str, fraction: float = 0.05, seed: int =
     p = jvm.org.apache.hadoop.fs.Path(path)
     size = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).getContentSummary(p).getLength()
     result = SampleResult(sample=written, n_rows=written.count(), size_bytes=int(size))
-    log.info("sample at %s: %d rows, %d bytes", path, result.n_rows, result.size_bytes)
+    print(f"sample at {path}: n_rows={result.n_rows}, size_bytes={result.size_bytes}")
     return result
 
 
@@ -202,7 +199,8 @@ def validate_and_quarantine(obs: DataFrame, out_dir: str) -> ValidationResult:
     rule_counts = all_rules.join(counts, "rule", "left").select(
         "rule", F.coalesce("count", F.lit(0)).alias("n_rows")
     )
-    log_rows("rows failing rule", rule_counts)
+    rule_counts = write_report(rule_counts, f"{out_dir}/validated", "rule_counts")
+    print_figures("rows failing rule", rule_counts)
     return ValidationResult(
         violations=violations,
         validated=spark.read.parquet(f"{out_dir}/validated"),
@@ -225,7 +223,7 @@ def write_quality_filtered(flagged_kept: DataFrame, path: str) -> QualityFilterR
     spark = flagged_kept.sparkSession
     obs_from_kept(flagged_kept.where(~F.col("flagged"))).write.parquet(path)
     removed = flagged_kept.groupBy("station").agg(F.count_if("flagged").alias("n_removed"))
-    log_rows("station-days removed for quality flags", removed.where("n_removed > 0"), limit=1000)
+    removed = write_report(removed, path, "removed_per_station")
     return QualityFilterResult(table=spark.read.parquet(path), removed_per_station=removed)
 
 
