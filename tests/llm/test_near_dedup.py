@@ -2,6 +2,9 @@ import random
 import re
 from itertools import combinations
 
+import pytest
+
+from wxledger.llm import near_dedup
 from wxledger.llm.components import components
 from wxledger.llm.near_dedup import document_near_duplicates, near_duplicates
 from wxledger.session import read_table
@@ -41,14 +44,18 @@ def test_documents_match_all_pairs(spark, mid_dir):
     assert result(document_near_duplicates(spark, mid_dir)) == expected(rows)
 
 
-def test_large_group_and_odd_texts(spark):
+@pytest.mark.parametrize("edits, nearest, block", [(4, 8, 1 << 15), (9, 1, 20)])
+def test_large_group_and_odd_texts(spark, monkeypatch, edits, nearest, block):
+    monkeypatch.setattr(near_dedup, "NEAREST", nearest)
+    monkeypatch.setattr(near_dedup, "WIDER", 2 * nearest)
+    monkeypatch.setattr(near_dedup, "BLOCK", block)
     # Texts made up for the test: near copies of one text, some close to each other only.
     rng = random.Random(1)
     base = [f"w{i}" for i in range(100)]
     rows = []
     for i in range(150):
         words = list(base)
-        for _ in range(rng.randint(0, 4)):
+        for _ in range(rng.randint(0, edits)):
             words[rng.randrange(100)] = f"x{rng.randrange(9)}"
         rows.append((i * 7, " ".join(words)))
     odd = [None, "", " \n", "One two", "one  TWO", "É", "é", "a b c d e", "a b c d e f", "z " * 50]

@@ -8,7 +8,7 @@ sets.  Linked documents form components, in which the smallest doc_id stays.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -31,11 +31,19 @@ MINIMA = BANDS * ROWS
 #: Two bits of each minimum, 32 minima in a word.
 WORDS = (MINIMA + 31) // 32
 
-#: Six standard errors of the estimate below the least similarity.
-LEAST_ESTIMATE = PERCENT / 100 - 6 * 0.034
+#: 4.75 standard errors of the estimate below the least similarity: of a million pairs at
+#: that similarity, one is estimated lower.
+LEAST_ESTIMATE = PERCENT / 100 - 4.75 * 0.034
 
-#: Documents of other components that one is compared with at a time.
-NEAREST = 8
+#: Bands that link most copies at first; all bands then find those still apart.
+FIRST_BANDS = 12
+
+#: Documents of other components that one is confirmed with at first, and how many times
+#: as many follow each time.
+NEAREST, WIDER = 16, 256
+
+#: Documents of a bucket that one task compares with as many others.
+BLOCK = 1 << 15
 
 MAX_KNOWN = 400_000  # word hashes kept in a worker's table
 
@@ -135,9 +143,8 @@ def _likely(pairs: DataFrame, signatures: DataFrame) -> DataFrame:
     return (
         pairs.join(bits.toDF("a", "bits_a"), "a")
         .join(bits.toDF("b", "bits_b"), "b")
-        .withColumn("estimate", _estimate("bits_a", "bits_b"))
-        .filter(F.col("estimate") >= LEAST_ESTIMATE)
-        .select("a", "b", "estimate")
+        .filter(_estimate("bits_a", "bits_b") >= LEAST_ESTIMATE)
+        .select("a", "b")
     )
 
 
@@ -154,51 +161,90 @@ def _confirmed(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     )
 
 
-def _nearest_apart(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """For documents outside a bucket's largest component, the most similar ones of other components."""
-    for rows in _buckets(batches):
-        ids, labels, bits = rows
-        kinds, counts = np.unique(labels, return_counts=True)
-        outside = np.flatnonzero(labels != kinds[counts.argmax()])
-        step = max(1, (1 << 21) // len(ids))
-        for i in range(0, len(outside), step):
-            own = outside[i : i + step]
-            differing = np.zeros((len(own), len(ids)), np.int64)
-            for k in range(WORDS):
-                word = bits[own, k][:, None] ^ bits[None, :, k]
-                differing += np.bitwise_count((word | word >> np.uint64(1)) & np.uint64(0x5555555555555555))
-            estimate = (0.75 - differing / MINIMA) / 0.75
-            estimate[labels[own][:, None] == labels[None]] = -1
-            best = np.argpartition(-estimate, min(NEAREST, len(ids)) - 1, axis=1)[:, :NEAREST]
-            near = np.take_along_axis(estimate, best, axis=1) >= LEAST_ESTIMATE
-            a, b = np.repeat(ids[own], near.sum(axis=1)), ids[best[near]]
-            yield pa.RecordBatch.from_arrays([pa.array(np.minimum(a, b)), pa.array(np.maximum(a, b))], ["a", "b"])
-
-
-def _buckets(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    """Ids, components and packed bits of each bucket; its rows come together."""
-    band, parts = None, []
+def _nearest_apart(nearest: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Pairs each document outside its bucket's main component with the most similar ones of other components.
+
+    ``more`` tells that a document has further candidates than the ``nearest`` returned.
+    """
+
+    def pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for ids, labels, outside, bits in _blocks(batches):
+            asking = np.flatnonzero(outside)
+            step = max(1, (1 << 21) // len(ids))
+            for i in range(0, len(asking), step):
+                own = asking[i : i + step]
+                differing = np.zeros((len(own), len(ids)), np.int64)
+                for k in range(WORDS):
+                    word = bits[own, k][:, None] ^ bits[None, :, k]
+                    differing += np.bitwise_count((word | word >> np.uint64(1)) & np.uint64(0x5555555555555555))
+                estimate = (0.75 - differing / MINIMA) / 0.75
+                estimate[labels[own][:, None] == labels[None]] = -1
+                best = np.argpartition(-estimate, min(nearest, len(ids)) - 1, axis=1)[:, :nearest]
+                near = np.take_along_axis(estimate, best, axis=1) >= LEAST_ESTIMATE
+                more = (estimate >= LEAST_ESTIMATE).sum(axis=1) > nearest
+                a, b = np.repeat(ids[own], near.sum(axis=1)), ids[best[near]]
+                columns = [np.minimum(a, b), np.maximum(a, b), np.repeat(more, near.sum(axis=1))]
+                yield pa.RecordBatch.from_arrays([pa.array(x) for x in columns], ["a", "b", "more"])
+
+    return pairs
+
+
+def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, ...]]:
+    """Ids, components, outside flags and packed bits of each block; its rows come together."""
+    block, parts = None, []
     for batch in batches:
-        bands = batch["band"].to_numpy()
-        bits = batch["bits"].flatten().to_numpy().view(np.uint64).reshape(-1, WORDS)
-        ids, labels = batch["doc_id"].to_numpy(), batch["component"].to_numpy()
-        cuts = [0, *(np.flatnonzero(bands[1:] != bands[:-1]) + 1).tolist(), len(bands)]
+        blocks = batch["block"].to_numpy()
+        columns = (
+            batch["doc_id"].to_numpy(),
+            batch["component"].to_numpy(),
+            batch["outside"].to_numpy(zero_copy_only=False),
+            batch["bits"].flatten().to_numpy().view(np.uint64).reshape(-1, WORDS),
+        )
+        cuts = [0, *(np.flatnonzero(blocks[1:] != blocks[:-1]) + 1).tolist(), len(blocks)]
         for first, end in zip(cuts, cuts[1:]):
             if first == end:
                 continue
-            if bands[first] != band:
+            if blocks[first] != block:
                 if parts:
                     yield tuple(np.concatenate(x) for x in zip(*parts))
-                band, parts = bands[first], []
-            parts.append((ids[first:end], labels[first:end], bits[first:end]))
+                block, parts = blocks[first], []
+            parts.append(tuple(x[first:end] for x in columns))
     if parts:
         yield tuple(np.concatenate(x) for x in zip(*parts))
 
 
-def _across(pairs: DataFrame, labels: DataFrame) -> DataFrame:
-    """The pairs whose documents are in different components so far."""
-    pairs = pairs.join(labels.toDF("a", "in_a"), "a", "left").join(labels.toDF("b", "in_b"), "b", "left")
-    return pairs.filter(F.coalesce("in_a", "a") != F.coalesce("in_b", "b")).drop("in_a", "in_b")
+def _apart(placed: DataFrame) -> DataFrame:
+    """Members of the buckets that hold several components, in blocks of bounded size.
+
+    ``placed`` has doc_id, component, bands and bits.  A larger bucket is cut into parts,
+    and every two of them meet in a block.
+    """
+    members = placed.select("doc_id", "component", F.explode("bands").alias("band"))
+    split = (
+        members.groupBy("band", "component")
+        .agg(F.count("*").alias("n"))
+        .groupBy("band")
+        .agg(
+            F.max_by("component", F.struct("n", "component")).alias("main"),
+            F.sum("n").alias("n"),
+            F.count("*").alias("kinds"),
+        )
+        .filter("kinds > 1")
+        .select("band", "main", F.ceil(F.col("n") / BLOCK).cast("int").alias("parts"))
+    )
+    part = F.pmod(F.xxhash64("doc_id"), "parts").cast("int")
+    return (
+        members.join(split, "band")
+        .withColumn("part", part)
+        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
+        .filter("parts = 1 OR part <> other")
+        .select(
+            "doc_id",
+            "component",
+            (F.col("component") != F.col("main")).alias("outside"),
+            F.xxhash64("band", F.least("part", "other"), F.greatest("part", "other")).alias("block"),
+        )
+    )
 
 
 def near_duplicates(docs: DataFrame) -> DataFrame:
@@ -212,65 +258,62 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     Returns doc_id, n_shingles, component_id (the smallest doc_id that links lead to) and
     kept (whether the document is that one).  Rows with equal doc_id are each returned.
 
-    In a large group of near copies not every pair is compared.  Each candidate is first
-    compared with the smallest and the largest document of its buckets; after that, with
-    the most similar ones, by the estimate, of components that are still apart, as long as
-    this links any.
+    In a large group of near copies not every pair is confirmed, as one link is enough to
+    join two components.  A few bands first link each document with the smallest of its
+    buckets.  Of the buckets that still hold several components, each document outside the
+    main one is confirmed with the most similar documents of other components, then with
+    more of them, until every candidate between components has been.
     """
     texts = docs.select(F.col("doc_id").cast("long"), "text")
     schema = "doc_id long, n_shingles long, digest binary, bands array<long>, bits array<long>"
     signatures = stored(texts.mapInArrow(_signed, schema), "signatures")
 
+    def confirmed(pairs: DataFrame) -> DataFrame:
+        """The stored pairs (a, b) whose full sets are similar enough."""
+        wanted = KeyFilter(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")), "doc_id")
+
+        def full_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                batch = batch.filter(pa.array(wanted(batch["doc_id"].to_numpy())))
+                sets = [shingle_set(text.as_py()).view(np.int64) for text in batch["text"]]
+                yield pa.RecordBatch.from_arrays(
+                    [batch["doc_id"], pa.array(sets, pa.list_(pa.int64()))], ["doc_id", "set"]
+                )
+
+        sets = stored(texts.mapInArrow(full_sets, "doc_id long, set array<long>"), "shingle_sets")
+        return stored(_confirmed(pairs, sets), "links")
+
     # Equal sets are one class, which its smallest document stands for.
     classes = signatures.filter("n_shingles > 0").groupBy("digest").agg(F.min("doc_id").alias("class_id"))
     classes = stored(classes, "set_classes")
     standing = signatures.join(classes.select(F.col("class_id").alias("doc_id")), "doc_id", "left_semi")
+    standing = stored(standing.select("doc_id", "bands", "bits"), "standing")
 
-    members = standing.select("doc_id", F.explode("bands").alias("band"))
-    buckets = members.groupBy("band").agg(
-        F.min("doc_id").alias("first"), F.max("doc_id").alias("last"), F.count("*").alias("n")
-    )
-    buckets = stored(members.join(buckets.filter("first < last"), "band"), "buckets")
-    ends = buckets.select(F.explode(F.array("first", "last")).alias("a"), F.col("doc_id").alias("b"))
-    ends = ends.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).filter("a < b").distinct()
-    likely = stored(_likely(ends, signatures), "likely_pairs")
-
-    crowded = buckets.filter("n > 3").select("doc_id", "band")
-    wanted = KeyFilter(
-        likely.select(F.explode(F.array("a", "b")).alias("doc_id")).union(crowded.select("doc_id")), "doc_id"
-    )
+    members = standing.select("doc_id", F.explode(F.slice("bands", 1, FIRST_BANDS)).alias("band"))
+    smallest = members.groupBy("band").agg(F.min("doc_id").alias("a"), F.max("doc_id").alias("last"))
+    pairs = members.join(smallest.filter("a < last"), "band").filter("a < doc_id")
+    pairs = pairs.select("a", F.col("doc_id").alias("b")).distinct()
+    links = confirmed(stored(_likely(pairs, standing), "likely_pairs"))
+    labels = stored(components(links), "labels")
 
-    def full_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            batch = batch.filter(pa.array(wanted(batch["doc_id"].to_numpy())))
-            sets = [shingle_set(text.as_py()).view(np.int64) for text in batch["text"]]
-            yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(sets, pa.list_(pa.int64()))], ["doc_id", "set"])
-
-    sets = stored(texts.mapInArrow(full_sets, "doc_id long, set array<long>"), "shingle_sets")
-
-    def joined(labels: DataFrame, links: DataFrame) -> DataFrame:
-        """The components after more links; those so far are stars around their label."""
-        return stored(components(labels.toDF("a", "b").union(links)), "labels")
-
-    # The most similar candidate of each document first: it settles most groups.
-    best = likely.groupBy("b").agg(F.max_by("a", "estimate").alias("a")).select("a", "b")
-    labels = stored(components(_confirmed(best, sets)), "labels")
-    rest = _across(likely.join(best, ["a", "b"], "left_anti"), labels)
-    labels = joined(labels, _confirmed(rest, sets))
-    # Buckets whose documents are still apart: compare those from different components,
-    # the most similar first, until that links no more.
-    crowded = stored(crowded.join(signatures.select("doc_id", "bits"), "doc_id"), "crowded_buckets")
+    nearest = NEAREST
     while True:
-        placed = crowded.join(labels.toDF("doc_id", "component"), "doc_id", "left").withColumn(
+        placed = standing.join(labels.toDF("doc_id", "component"), "doc_id", "left").withColumn(
             "component", F.coalesce("component", "doc_id")
         )
-        split = placed.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high"))
-        apart = placed.join(split.filter("low < high").select("band"), "band").repartition("band")
-        pairs = apart.sortWithinPartitions("band").mapInArrow(_nearest_apart, "a long, b long").distinct()
-        new = stored(_confirmed(pairs, sets), "links")
-        if new.isEmpty():
+        apart = stored(_apart(placed), "apart")
+        # Components only grow together, so other documents need no further look.
+        standing = stored(standing.join(apart.select("doc_id").distinct(), "doc_id", "left_semi"), "standing")
+        blocks = apart.join(standing.select("doc_id", "bits"), "doc_id").repartition("block")
+        pairs = blocks.sortWithinPartitions("block").mapInArrow(_nearest_apart(nearest), "a long, b long, more boolean")
+        pairs = stored(pairs.groupBy("a", "b").agg(F.bool_or("more").alias("more")), "likely_pairs")
+        links = confirmed(pairs)
+        if not links.isEmpty():
+            # The components so far are stars around their label.
+            labels = stored(components(labels.toDF("a", "b").union(links)), "labels")
+        if pairs.filter("more").isEmpty():
             break
-        labels = joined(labels, new)
+        nearest *= WIDER
 
     return (
         signatures.select("doc_id", "n_shingles", "digest")
