@@ -4,8 +4,6 @@
 ``fetch_log``, ``stations`` and ``watch_list``.  Each job reads the tables it
 needs, runs the library operators and returns the result DataFrame without
 acting on it (jobs that must write a table do so and return what they wrote).
-Floating results are reported to six decimal places, the precision the
-reports use; the operators themselves never round.
 """
 
 from __future__ import annotations
@@ -18,6 +16,7 @@ from wxledger.operators import (
     cleaning,
     climatology,
     deliveries,
+    elements,
     fetches,
     presentation,
     profiling,
@@ -236,6 +235,26 @@ def _long(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def snow_season_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per station and winter: snowfall days, total snowfall and days with snow cover."""
+    return elements.snow_season_summary(_long(spark, tables_dir))
+
+
+def wind_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per station and month: mean wind and the fastest two-minute wind."""
+    return elements.wind_summary(_long(spark, tables_dir))
+
+
+def growing_degree_days(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per station and year: warmth above 10 °C that crops grow by."""
+    return climatology.growing_degree_days(load_latest(spark, tables_dir))
+
+
+def fetch_retry_latency(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per station: how long failed fetches waited for the next successful one."""
+    return fetches.fetch_retry_latency(load_fetch_log(spark, tables_dir))
+
+
 def quality_flag_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per station, element and quality flag: counts and shares."""
     return deliveries.quality_flag_summary(_long(spark, tables_dir))

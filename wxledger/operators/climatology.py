@@ -44,6 +44,17 @@ def calendar_month_climatology(latest: DataFrame) -> DataFrame:
     )
 
 
+def growing_degree_days(latest: DataFrame, base: float = 10.0) -> DataFrame:
+    """Per station and year: the sum of daily mean temperature above ``base`` and the
+    days with a mean temperature.  Missing days add nothing."""
+    above = F.greatest(F.col("temp_c") - base, F.lit(0.0))
+    return (
+        latest.where(F.col("temp_c").isNotNull())
+        .groupBy("station", F.year("obs_date").alias("obs_year"))
+        .agg(F.sum(above).alias("gdd"), F.count(F.lit(1)).alias("n_days"))
+    )
+
+
 def monthly_anomalies(latest: DataFrame) -> DataFrame:
     """Per station and month: the monthly mean temperature, the station's mean of
     that calendar month over all years (each year weighing one) and the departure."""
@@ -531,3 +542,12 @@ SELECT station, obs_year,
        {", ".join(f"max(temp_mean) FILTER (WHERE obs_month = {i}) AS m{i:02d}" for i in range(1, 13))},
        CAST(count(*) AS INTEGER) AS n_months
 FROM m GROUP BY station, obs_year"""
+
+GROWING_DEGREE_DAYS_SQL = (
+    "WITH "
+    + LATEST_CTE
+    + """
+SELECT station, CAST(year(obs_date) AS INTEGER) AS obs_year,
+       sum(greatest(temp_c - 10, 0)) AS gdd, count(*) AS n_days
+FROM latest WHERE temp_c IS NOT NULL GROUP BY ALL"""
+)
