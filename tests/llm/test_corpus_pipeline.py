@@ -25,3 +25,14 @@ def test_empty_and_null_rows(spark, small_dir):
     for docs in (empty, rows):
         for _, stage in corpus_pipeline.STAGES:
             assert stage(spark, docs, small_dir).count() <= 2
+
+
+def test_one_of_repeated_rows_stays(spark, small_dir):
+    # Texts made up for the test: each row occurs twice, one text is long enough to be a repeated passage.
+    texts = {1: " ".join(f"long{i}" for i in range(80)), 2: "a short text of seven words only"}
+    rows = [(i, text, "en", "a", len(text)) for i, text in texts.items()] * 2
+    columns = "doc_id long, text string, lang string, source string, n_chars long"
+    docs = spark.createDataFrame(rows, columns)
+    for stage in (corpus_pipeline.distinct_documents, corpus_pipeline.without_repeats):
+        docs = corpus_pipeline.stored(stage(spark, docs, small_dir), "test")
+        assert sorted((r.doc_id, r.text) for r in docs.collect()) == sorted(texts.items())
