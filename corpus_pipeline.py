@@ -22,8 +22,10 @@ REPEAT_BYTES = 250
 
 
 def good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that pass the quality rules, their texts unchanged."""
-    return docs.join(quality_verdicts(docs).filter("kept").select("doc_id"), "doc_id", "left_semi")
+    """Documents that pass the quality rules, without their boilerplate lines."""
+    others = [c for c in docs.columns if c not in ("doc_id", "text", "n_chars")]
+    kept = quality_verdicts(docs, carried=others).filter("kept")
+    return kept.withColumn("n_chars", F.length("text").cast("long")).select(*docs.columns)
 
 
 def distinct_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

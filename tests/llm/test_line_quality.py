@@ -61,5 +61,18 @@ def test_boilerplate_rejects_documents_but_not_copies(spark):
     assert all(kept[i] for i in kept if i >= 100)
 
 
+def test_boilerplate_lines_leave_the_text(spark):
+    # Made-up pages: a numbered footer that all pages of a host carry, below lines of their own.
+    own = lambda i: "\n".join(" ".join(f"w{chr(97 + i)}{chr(97 + j)}{chr(97 + k)}" for k in range(15)) for j in range(3))
+    rows = [(i, f"{own(i)}\n\n Page {i} of 25\nend {chr(97 + i)}", "a", f"x{i}") for i in range(25)]
+    rows += [(30, f"{own(25)}\nPage 1 of 25", "b", "x30"), (31, None, "b", None)]
+    docs = spark.createDataFrame(rows, SCHEMA)
+    result = quality_verdicts(docs, max_documents=20, carried=["source", "_host"]).collect()
+    texts = {i: text if i in (0, 30, 31) else f"{own(i)}\n\nend {chr(97 + i)}" for i, text, _, _ in rows}
+    assert {r.doc_id: r.text for r in result} == texts
+    assert sorted((r.doc_id, r.source, r._host) for r in result) == [(i, a, b) for i, _, a, b in rows]
+    assert all(r.kept for r in result if r.doc_id != 31)
+
+
 def test_empty_table(spark):
     assert quality_verdicts(spark.createDataFrame([], SCHEMA)).collect() == []

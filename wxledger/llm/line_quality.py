@@ -7,6 +7,8 @@ is left is rejected.  Everything runs on Spark's own functions.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -85,17 +87,39 @@ def _with_word_statistics(docs: DataFrame) -> DataFrame:
     return step.withColumn("n_repeat_words", F.coalesce(covered, F.lit(0)).cast("long")).drop("_starts")
 
 
-def _line_hashes() -> Column:
-    """Hash and length of each distinct line in lower case, each number as 0.
+def _plain(line: Column) -> Column:
+    """A line in lower case, each number as 0: "Page 3" and "page 14" are one line."""
+    return F.lower(F.regexp_replace(_trim(line), "[0-9]+", "0"))
 
-    "Page 3" and "page 14" are one line.
-    """
-    plain = F.transform("_lines", lambda line: F.lower(F.regexp_replace(_trim(line), "[0-9]+", "0")))
+
+def _line_hashes() -> Column:
+    """Hash and length of each distinct line."""
+    plain = F.transform("_lines", _plain)
     return F.transform(
         F.array_distinct(plain), lambda line: F.struct(F.xxhash64(line).alias("line"), F.length(line).alias("chars"))
     )
 
 
+def _without_lines(text: str, gone: str) -> Column:
+    """The text without the lines whose hashes are in ``gone``; unchanged where that is null."""
+    left = F.filter(F.split(text, "\n"), lambda line: ~F.array_contains(gone, F.xxhash64(_plain(line))))
+    return F.when(F.col(gone).isNull(), F.col(text)).otherwise(F.array_join(left, "\n"))
+
+
+def _with_removed(measured: DataFrame, removed: DataFrame) -> DataFrame:
+    """Join what is removed to its rows, so that texts which stay as they are don't move.
+
+    A bitmap of one bit a row tells them apart.
+    """
+    bucket, bit = F.bitmap_bucket_number("_row"), F.bitmap_bit_position("_row")
+    marks = removed.groupBy(bucket.alias("_bucket")).agg(F.bitmap_construct_agg(bit).alias("_bits"))
+    byte = F.conv(F.hex(F.substring("_bits", F.floor(bit / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    marked = F.coalesce(F.getbit(byte, (bit % 8).cast("int")) == 1, F.lit(False))
+    rows = measured.withColumn("_bucket", bucket).join(F.broadcast(marks), "_bucket", "left")
+    touched = rows.filter(marked).drop("_bucket", "_bits").join(removed, "_row")
+    return touched.unionByName(rows.filter(~marked).drop("_bucket", "_bits"), allowMissingColumns=True)
+
+
 def quality_verdicts(
     docs: DataFrame,
     host: str = "source",
@@ -103,11 +127,15 @@ def quality_verdicts(
     max_repeat_percent: int = 30,
     max_documents: int = 50,
     max_boilerplate: float = 0.8,
+    carried: Sequence[str] = (),
 ) -> DataFrame:
-    """Judge each document; returns doc_id, its statistics, base_failed and kept.
+    """Judge each document and remove its boilerplate lines.
 
-    ``docs`` has doc_id, text and the column named by ``host``; other columns are
-    ignored.  A document fails the base rules with fewer than ``min_words`` words,
+    Returns doc_id, statistics of the text as given, base_failed, kept, and text: what
+    remains without the removed lines, also of documents that are rejected.
+
+    ``docs`` has doc_id, text and the column named by ``host``; of its other columns, the
+    result has those named by ``carried``.  A document fails the base rules with fewer than ``min_words`` words,
     or when over ``max_repeat_percent`` of its words lie in repeated runs of eight.
 
     A line is boilerplate when over ``max_documents`` different texts of one host have
@@ -119,7 +147,12 @@ def quality_verdicts(
     Rows that repeat are judged, and returned, one by one.
     """
     stats = _with_word_statistics(
-        docs.select("doc_id", "text", F.coalesce(F.col(host).cast("string"), F.lit("")).alias("_host"))
+        docs.select(
+            "doc_id",
+            "text",
+            F.coalesce(F.col(host).cast("string"), F.lit("")).alias("_host"),
+            *[F.col(c).alias(f"_carried_{c}") for c in carried],
+        )
     ).withColumn("_hashes", _line_hashes())
     measured = stored(
         stats.select(
@@ -128,6 +161,8 @@ def quality_verdicts(
             "_host",
             F.xxhash64("text").alias("_text"),
             "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "_hashes",
+            "text",
+            *[f"_carried_{c}" for c in carried],
         ),
         "line_quality",
     )
@@ -144,7 +179,7 @@ def quality_verdicts(
         lines.join(boilerplate, ["_host", "line"])
         .filter(F.col("doc_id") != F.col("first"))
         .groupBy("_row")
-        .agg(F.sum("chars").alias("_removed"))
+        .agg(F.sum("chars").alias("_removed"), F.collect_set("line").alias("_gone"))
     )
     chars = F.aggregate("_hashes", F.lit(0).cast("long"), lambda total, h: total + h["chars"])
     base_failed = (F.col("n_words") < min_words) | (
@@ -152,19 +187,19 @@ def quality_verdicts(
     )
     removed_chars = F.coalesce(F.col("_removed"), F.lit(0)).cast("long")
     return (
-        measured.withColumn("line_chars", chars)
-        .drop("_hashes")
-        .join(removed, "_row", "left")
+        _with_removed(measured.withColumn("line_chars", chars).drop("_hashes"), stored(removed, "boilerplate"))
         .select(
             "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
             base_failed.alias("base_failed"),
             (~base_failed & (removed_chars <= F.col("line_chars") * max_boilerplate)).alias("kept"),
             "line_chars",
             removed_chars.alias("boilerplate_chars"),
+            _without_lines("text", "_gone").alias("text"),
+            *[F.col(f"_carried_{c}").alias(c) for c in carried],
         )
     )
 
 
 def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Quality verdict of every document of the documents table."""
+    """Quality verdict and cleaned text of every document of the documents table."""
     return quality_verdicts(read_table(spark, tables_dir, "documents"))
