@@ -50,3 +50,16 @@ def test_templates_carry_labels_to_new_pages(spark):
     rows = judge_urls(pages, spark.createDataFrame(labels, LABELS)).collect()
     assert {r.template for r in rows} == {"/news/*.html", "/spam/*.html"}
     assert all((r.verdict == "block") == (r.page_id % 2 == 1) for r in rows)
+
+
+def test_small_and_deep_sections_are_told_apart(spark):
+    # Made-up site: 80 equal sections, every fourth bad, each below six common levels.
+    urls = [(i, f"http://site.org/a/b/c/d/e/f/s{i % 80}/{i}.html") for i in range(3200)]
+    # Users with few pages each and, for most, no label: what is known of others speaks for them.
+    urls += [(5000 + i, f"http://site.org/u/n{i // 8}/{i}.html") for i in range(400)]
+    labels = [(i, i % 4 == 0) for i in range(2400)] + [(5000 + i, True) for i in range(100)]
+    pages = spark.createDataFrame(urls, "page_id long, url string")
+    rows = {r.page_id: r for r in judge_urls(pages, spark.createDataFrame(labels, LABELS)).collect()}
+    assert len(rows) == len(urls)
+    assert rows[3199].template == "/a/b/c/d/e/f/s79/*.html"
+    assert all((r.verdict == "block") == (i >= 5000 or i % 4 == 0) for i, r in rows.items())

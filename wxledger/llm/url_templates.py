@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import string
 from collections.abc import Sequence
+from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -16,9 +17,6 @@ from pyspark.sql import functions as F
 from wxledger.llm.common import stored
 from wxledger.session import read_table
 
-#: Levels of the tree; what follows them in a path is one last segment.
-LEVELS = 5
-
 
 class Rule(NamedTuple):
     """A verdict for a host and its subdomains, where the path starts with ``path``."""
@@ -55,39 +53,43 @@ def _longest_rule(rules: Sequence[Rule]) -> Column:
     return found
 
 
-def path_templates(paths: DataFrame, min_share: float = 0.02, min_pages: int = 5) -> DataFrame:
+def _wildcard(segment: Column) -> Column:
+    return F.concat(F.lit("*"), F.regexp_extract(segment, r"\.[a-z]{2,5}$", 0))
+
+
+def path_templates(paths: DataFrame, min_pages: int = 5) -> DataFrame:
     """Give each path its template; ``paths`` has host, path and n (its pages).
 
-    Level by level, a segment stays as it is when at least ``min_pages`` pages and
-    ``min_share`` of its branch have it.  Any other becomes a wildcard that keeps the
-    file ending.  Adds template and parent (the template without its last segment).
+    Level by level, a segment stays as it is when at least ``min_pages`` pages of its
+    branch have it.  Any other becomes a wildcard that keeps the file ending.  Adds
+    template and parent (the template without its last segment).
     """
-    segments = F.split(F.regexp_replace("path", "^/", ""), "/", LEVELS + 1)
-    tree = paths.withColumns({"segments": segments, "template": F.lit(""), "parent": F.lit("")})
-    for level in range(LEVELS + 1):
-        tree = stored(tree.withColumn("segment", F.get("segments", F.lit(level))), "path_tree")
-        branches = tree.groupBy("host", "template").agg(F.sum("n").alias("all_pages"))
-        usual = (
-            tree.filter(F.col("segment").isNotNull())
-            .groupBy("host", "template", "segment")
-            .agg(F.sum("n").alias("pages"))
-            .filter(F.col("pages") >= min_pages)
-            .join(branches, ["host", "template"])
-            .filter(F.col("pages") >= F.col("all_pages") * min_share)
-            .select("host", "template", "segment", F.lit(True).alias("usual"))
+    branch = ["host", "template"]
+    tree = paths.withColumns({"rest": F.split(F.regexp_replace("path", "^/", ""), "/"), "template": F.lit("")})
+    done = []
+    while True:
+        tree = tree.withColumn("segment", F.get("rest", F.lit(0)))
+        usual = tree.groupBy(*branch, "segment").agg(F.sum("n").alias("pages")).filter(F.col("pages") >= min_pages)
+        kept = F.when(F.col("pages").isNotNull(), F.col("segment")).otherwise(_wildcard(F.col("segment")))
+        step = tree.join(usual, [*branch, "segment"], "left").select(
+            *paths.columns,
+            F.slice("rest", F.lit(2), F.size("rest")).alias("rest"),
+            F.concat("template", F.lit("/"), kept).alias("template"),
         )
-        wildcard = F.concat(F.lit("*"), F.regexp_extract("segment", r"\.[a-z]{2,5}$", 0))
-        kept = F.when(F.col("usual"), F.col("segment")).otherwise(wildcard)
-        inside = F.col("segment").isNotNull()
-        tree = tree.join(usual, ["host", "template", "segment"], "left").select(
-            "host",
-            "path",
-            *[c for c in paths.columns if c not in ("host", "path")],
-            "segments",
-            F.when(inside, F.concat("template", F.lit("/"), kept)).otherwise(F.col("template")).alias("template"),
-            F.when(inside, F.col("template")).otherwise(F.col("parent")).alias("parent"),
-        )
-    return tree.drop("segments")
+        step = stored(step, "path_tree")
+        deeper = step.filter(F.size("rest") > 0)
+        large = deeper.groupBy(*branch).agg(F.sum("n").alias("pages")).filter(F.col("pages") >= min_pages)
+        large = stored(large.select(*branch), "path_branches")
+        # In a branch with too few pages, no segment can stay.
+        wild = F.array_join(F.transform("rest", lambda s: F.concat(F.lit("/"), _wildcard(s))), "")
+        small = deeper.join(large, branch, "left_anti").withColumn("template", F.concat("template", wild))
+        done += [step.filter(F.size("rest") == 0), small.select(*step.columns)]
+        if large.isEmpty():
+            break
+        tree = deeper.join(large, branch, "left_semi")
+    return reduce(DataFrame.unionByName, done).drop("rest").withColumn(
+        "parent", F.regexp_replace("template", "/[^/]*$", "")
+    )
 
 
 def template_verdicts(templates: DataFrame, max_bad: float = 0.5, prior: float = 10.0, z: float = 1.96) -> DataFrame:
@@ -95,8 +97,10 @@ def template_verdicts(templates: DataFrame, max_bad: float = 0.5, prior: float =
 
     Sibling templates whose share of bad pages doesn't differ from that of all siblings
     together (two standard errors by default) are merged: they share their labels.  The
-    share is then smoothed with ``prior`` pages of the host's share, itself smoothed
-    with the share of all hosts.  Above ``max_bad`` the template is blocked.
+    share is then smoothed with ``prior`` pages of the share of the branch above, and so
+    on up to the host's, itself smoothed with the share of all hosts.  So labels in some
+    sections speak for like sections without any.  A branch with the same labels as the
+    one below it counts once.  Above ``max_bad`` the template is blocked.
 
     Returns host, template, bad_share and verdict.
     """
@@ -113,14 +117,25 @@ def template_verdicts(templates: DataFrame, max_bad: float = 0.5, prior: float =
     branches = joined.groupBy("host", "parent", "branch").agg(
         F.sum("labelled").alias("branch_labelled"), F.sum("bad").alias("branch_bad")
     )
-    hosts = joined.groupBy("host").agg(F.sum("labelled").alias("host_labelled"), F.sum("bad").alias("host_bad"))
     overall = joined.agg(F.coalesce(F.try_divide(F.sum("bad"), F.sum("labelled")), F.lit(0.0))).first()[0]
-    host_share = (F.col("host_bad") + prior * overall) / (F.col("host_labelled") + prior)
-    bad_share = (F.col("branch_bad") + prior * host_share) / (F.col("branch_labelled") + prior)
+    parts = F.split("parent", "/")
+    above = F.transform(F.sequence(F.lit(1), F.size(parts)), lambda k: F.array_join(F.slice(parts, F.lit(1), k), "/"))
+    parents = branches.groupBy("host", "parent").agg(
+        F.sum("branch_labelled").alias("labelled"), F.sum("branch_bad").alias("bad")
+    )
+    lines = stored(parents.withColumn("node", F.explode(above)), "url_nodes")
+    nodes = lines.groupBy("host", "node").agg(F.struct(*counts).alias("counts"))
+    chains = lines.join(nodes, ["host", "node"]).groupBy("host", "parent").agg(F.collect_set("counts").alias("chain"))
+    own = F.struct(F.col("branch_labelled").alias("labelled"), F.col("branch_bad").alias("bad"))
+    # A branch has no more labels than the one above it, so this order leads down from the host.
+    chain = F.sort_array(F.array_union("chain", F.array(own)), asc=False)
+    bad_share = F.aggregate(
+        chain, F.lit(float(overall)), lambda share, c: (c["bad"] + prior * share) / (c["labelled"] + prior)
+    )
+    shares = branches.join(chains, ["host", "parent"]).select("host", "parent", "branch", bad_share.alias("bad_share"))
     return (
-        joined.join(branches, ["host", "parent", "branch"])
-        .join(hosts, "host")
-        .select("host", "template", bad_share.alias("bad_share"))
+        joined.join(shares, ["host", "parent", "branch"])
+        .select("host", "template", "bad_share")
         .withColumn("verdict", F.when(F.col("bad_share") > max_bad, "block").otherwise("allow"))
     )
 
