@@ -4,7 +4,7 @@ from itertools import combinations
 
 import pytest
 
-from wxledger.llm import near_dedup
+from wxledger.llm import similar
 from wxledger.llm.components import components
 from wxledger.llm.near_dedup import document_near_duplicates, near_duplicates
 from wxledger.session import read_table
@@ -46,9 +46,9 @@ def test_documents_match_all_pairs(spark, mid_dir):
 
 @pytest.mark.parametrize("edits, nearest, block", [(4, 8, 1 << 15), (9, 1, 20)])
 def test_large_group_and_odd_texts(spark, monkeypatch, edits, nearest, block):
-    monkeypatch.setattr(near_dedup, "NEAREST", nearest)
-    monkeypatch.setattr(near_dedup, "WIDER", 2 * nearest)
-    monkeypatch.setattr(near_dedup, "BLOCK", block)
+    monkeypatch.setattr(similar, "NEAREST", nearest)
+    monkeypatch.setattr(similar, "WIDER", 2 * nearest)
+    monkeypatch.setattr(similar, "BLOCK", block)
     # Texts made up for the test: near copies of one text, some close to each other only.
     rng = random.Random(1)
     base = [f"w{i}" for i in range(100)]

@@ -16,8 +16,17 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wxledger.llm.common import KeyFilter, stored
-from wxledger.llm.components import components
+from wxledger.llm.common import stored
+from wxledger.llm.similar import (
+    FOLD,
+    folded,
+    mixed,
+    set_classes,
+    shared_keys,
+    shingle_set,
+    similar_groups,
+    with_groups,
+)
 from wxledger.session import read_table
 
 RUN = 5  # words in a shingle
@@ -38,54 +47,10 @@ LEAST_ESTIMATE = PERCENT / 100 - 4.75 * 0.034
 #: Bands that link most copies at first; all bands then find those still apart.
 FIRST_BANDS = 12
 
-#: Documents of other components that one is confirmed with at first, and how many times
-#: as many follow each time.
-NEAREST, WIDER = 16, 256
-
-#: Documents of a bucket that one task compares with as many others.
-BLOCK = 1 << 15
-
-MAX_KNOWN = 400_000  # word hashes kept in a worker's table
-
 _RANDOM = np.random.default_rng(5)
-_PLACE = _RANDOM.integers(1 << 62, size=RUN, dtype=np.uint64) * 2 + 1
 _FLIP = _RANDOM.integers(1 << 32, size=(MINIMA, 1), dtype=np.uint32)
 _TIMES = _RANDOM.integers(1 << 31, size=(MINIMA, 1), dtype=np.uint32) * 2 + 1
 _JOIN = _RANDOM.integers(1 << 62, size=(BANDS, ROWS), dtype=np.uint64) * 2 + 1
-_MIX = np.uint64(0x9E3779B97F4A7C15)
-
-
-class WordHashes(dict):
-    """64-bit hashes of words, A to Z in lower case."""
-
-    def __missing__(self, word: bytes) -> int:
-        if len(self) >= MAX_KNOWN:
-            self.clear()
-        value = self[word] = xxhash.xxh3_64_intdigest(word)
-        return value
-
-
-_WORDS = WordHashes()
-
-
-def _mixed(values: np.ndarray) -> np.ndarray:
-    values = (values ^ (values >> np.uint64(31))) * _MIX
-    return values ^ (values >> np.uint64(29))
-
-
-def shingle_set(text: str | None) -> np.ndarray:
-    """Sorted 64-bit hashes of the distinct runs of five words in a text.
-
-    A text with fewer words is one run; one without words has none.
-    """
-    words = (text or "").encode().lower().split()
-    if not words:
-        return np.zeros(0, np.uint64)
-    hashes = np.fromiter(map(_WORDS.__getitem__, words), np.uint64, len(words))
-    if len(words) < RUN:
-        return _mixed((hashes * _PLACE[: len(words)]).sum(keepdims=True) + np.uint64(len(words)))
-    runs = len(words) - RUN + 1
-    return np.unique(_mixed(sum(hashes[k : k + runs] * _PLACE[k] for k in range(RUN))))
 
 
 def _minima(shingles: np.ndarray) -> np.ndarray:
@@ -97,16 +62,18 @@ def _minima(shingles: np.ndarray) -> np.ndarray:
 
 
 def _signed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Set size, set digest, band keys and packed low bits of each text."""
+    """Size, digest and fold of each text's set, its band keys and packed low bits."""
+    lists = pa.list_(pa.int64())
     for batch in batches:
-        sizes, digests, bands, bits = [], [], [], []
+        sizes, digests, folds, bands, bits = [], [], [], [], []
         for text in batch["text"]:
-            shingles = shingle_set(text.as_py())
+            shingles = shingle_set(text.as_py(), RUN)
             sizes.append(len(shingles))
             digests.append(xxhash.xxh3_128_digest(shingles.tobytes()))
+            folds.append(folded(shingles))
             if len(shingles):
                 lowest = _minima(shingles)
-                keys = _mixed((lowest.reshape(BANDS, ROWS) * _JOIN).sum(axis=1, dtype=np.uint64))
+                keys = mixed((lowest.reshape(BANDS, ROWS) * _JOIN).sum(axis=1, dtype=np.uint64))
                 low = np.zeros(WORDS * 32, np.uint64)
                 low[:MINIMA] = (lowest ^ (lowest >> 15)) & 3
                 packed = (low.reshape(WORDS, 32) << np.arange(0, 64, 2, dtype=np.uint64)).sum(axis=1, dtype=np.uint64)
@@ -115,16 +82,9 @@ def _signed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             else:
                 bands.append([])
                 bits.append([])
-        yield pa.RecordBatch.from_arrays(
-            [
-                batch["doc_id"],
-                pa.array(sizes, pa.int64()),
-                pa.array(digests, pa.binary()),
-                pa.array(bands, pa.list_(pa.int64())),
-                pa.array(bits, pa.list_(pa.int64())),
-            ],
-            ["doc_id", "n_shingles", "digest", "bands", "bits"],
-        )
+        columns = [pa.array(sizes, pa.int64()), pa.array(digests, pa.binary())]
+        columns += [pa.array(x, lists) for x in (folds, bands, bits)]
+        yield pa.RecordBatch.from_arrays([batch["doc_id"], *columns], ["doc_id", "size", "digest", "fold", "keys", "marks"])
 
 
 def _estimate(a: str, b: str) -> Column:
@@ -137,114 +97,22 @@ def _estimate(a: str, b: str) -> Column:
     return ((1 - differing / MINIMA) - 0.25) / 0.75
 
 
-def _likely(pairs: DataFrame, signatures: DataFrame) -> DataFrame:
-    """The pairs (a, b) whose estimated similarity may suffice."""
-    bits = signatures.select("doc_id", "bits")
-    return (
-        pairs.join(bits.toDF("a", "bits_a"), "a")
-        .join(bits.toDF("b", "bits_b"), "b")
-        .filter(_estimate("bits_a", "bits_b") >= LEAST_ESTIMATE)
-        .select("a", "b")
-    )
+def _likely(a: str, b: str) -> Column:
+    return _estimate(a, b) >= LEAST_ESTIMATE
 
 
-def _confirmed(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """The pairs whose full sets are similar enough."""
-    shared = F.size(F.array_intersect("set_a", "set_b"))
-    union = F.size("set_a") + F.size("set_b") - shared
-    return (
-        pairs.select("a", "b")
-        .join(sets.toDF("a", "set_a"), "a")
-        .join(sets.toDF("b", "set_b"), "b")
-        .filter(shared * 100 >= union * PERCENT)
-        .select("a", "b")
-    )
-
+def _screen(starts: np.ndarray, bits: np.ndarray) -> Callable[[np.ndarray], np.ndarray]:
+    """The same estimate between some documents and all of a block."""
+    bits = bits.view(np.uint64).reshape(-1, WORDS)
 
-def _nearest_apart(nearest: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """Pairs each document outside its bucket's main component with the most similar ones of other components.
-
-    ``more`` tells that a document has further candidates than the ``nearest`` returned.
-    """
+    def alike(own: np.ndarray) -> np.ndarray:
+        differing = np.zeros((len(own), len(bits)), np.int64)
+        for k in range(WORDS):
+            word = bits[own, k][:, None] ^ bits[None, :, k]
+            differing += np.bitwise_count((word | word >> np.uint64(1)) & np.uint64(0x5555555555555555))
+        return (0.75 - differing / MINIMA) / 0.75 >= LEAST_ESTIMATE
 
-    def pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for ids, labels, outside, bits in _blocks(batches):
-            asking = np.flatnonzero(outside)
-            step = max(1, (1 << 21) // len(ids))
-            for i in range(0, len(asking), step):
-                own = asking[i : i + step]
-                differing = np.zeros((len(own), len(ids)), np.int64)
-                for k in range(WORDS):
-                    word = bits[own, k][:, None] ^ bits[None, :, k]
-                    differing += np.bitwise_count((word | word >> np.uint64(1)) & np.uint64(0x5555555555555555))
-                estimate = (0.75 - differing / MINIMA) / 0.75
-                estimate[labels[own][:, None] == labels[None]] = -1
-                best = np.argpartition(-estimate, min(nearest, len(ids)) - 1, axis=1)[:, :nearest]
-                near = np.take_along_axis(estimate, best, axis=1) >= LEAST_ESTIMATE
-                more = (estimate >= LEAST_ESTIMATE).sum(axis=1) > nearest
-                a, b = np.repeat(ids[own], near.sum(axis=1)), ids[best[near]]
-                columns = [np.minimum(a, b), np.maximum(a, b), np.repeat(more, near.sum(axis=1))]
-                yield pa.RecordBatch.from_arrays([pa.array(x) for x in columns], ["a", "b", "more"])
-
-    return pairs
-
-
-def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, ...]]:
-    """Ids, components, outside flags and packed bits of each block; its rows come together."""
-    block, parts = None, []
-    for batch in batches:
-        blocks = batch["block"].to_numpy()
-        columns = (
-            batch["doc_id"].to_numpy(),
-            batch["component"].to_numpy(),
-            batch["outside"].to_numpy(zero_copy_only=False),
-            batch["bits"].flatten().to_numpy().view(np.uint64).reshape(-1, WORDS),
-        )
-        cuts = [0, *(np.flatnonzero(blocks[1:] != blocks[:-1]) + 1).tolist(), len(blocks)]
-        for first, end in zip(cuts, cuts[1:]):
-            if first == end:
-                continue
-            if blocks[first] != block:
-                if parts:
-                    yield tuple(np.concatenate(x) for x in zip(*parts))
-                block, parts = blocks[first], []
-            parts.append(tuple(x[first:end] for x in columns))
-    if parts:
-        yield tuple(np.concatenate(x) for x in zip(*parts))
-
-
-def _apart(placed: DataFrame) -> DataFrame:
-    """Members of the buckets that hold several components, in blocks of bounded size.
-
-    ``placed`` has doc_id, component, bands and bits.  A larger bucket is cut into parts,
-    and every two of them meet in a block.
-    """
-    members = placed.select("doc_id", "component", F.explode("bands").alias("band"))
-    split = (
-        members.groupBy("band", "component")
-        .agg(F.count("*").alias("n"))
-        .groupBy("band")
-        .agg(
-            F.max_by("component", F.struct("n", "component")).alias("main"),
-            F.sum("n").alias("n"),
-            F.count("*").alias("kinds"),
-        )
-        .filter("kinds > 1")
-        .select("band", "main", F.ceil(F.col("n") / BLOCK).cast("int").alias("parts"))
-    )
-    part = F.pmod(F.xxhash64("doc_id"), "parts").cast("int")
-    return (
-        members.join(split, "band")
-        .withColumn("part", part)
-        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
-        .filter("parts = 1 OR part <> other")
-        .select(
-            "doc_id",
-            "component",
-            (F.col("component") != F.col("main")).alias("outside"),
-            F.xxhash64("band", F.least("part", "other"), F.greatest("part", "other")).alias("block"),
-        )
-    )
+    return alike
 
 
 def near_duplicates(docs: DataFrame) -> DataFrame:
@@ -265,63 +133,16 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     more of them, until every candidate between components has been.
     """
     texts = docs.select(F.col("doc_id").cast("long"), "text")
-    schema = "doc_id long, n_shingles long, digest binary, bands array<long>, bits array<long>"
+    schema = "doc_id long, size long, digest binary, fold array<long>, keys array<long>, marks array<long>"
     signatures = stored(texts.mapInArrow(_signed, schema), "signatures")
-
-    def confirmed(pairs: DataFrame) -> DataFrame:
-        """The stored pairs (a, b) whose full sets are similar enough."""
-        wanted = KeyFilter(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")), "doc_id")
-
-        def full_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                batch = batch.filter(pa.array(wanted(batch["doc_id"].to_numpy())))
-                sets = [shingle_set(text.as_py()).view(np.int64) for text in batch["text"]]
-                yield pa.RecordBatch.from_arrays(
-                    [batch["doc_id"], pa.array(sets, pa.list_(pa.int64()))], ["doc_id", "set"]
-                )
-
-        sets = stored(texts.mapInArrow(full_sets, "doc_id long, set array<long>"), "shingle_sets")
-        return stored(_confirmed(pairs, sets), "links")
-
-    # Equal sets are one class, which its smallest document stands for.
-    classes = signatures.filter("n_shingles > 0").groupBy("digest").agg(F.min("doc_id").alias("class_id"))
-    classes = stored(classes, "set_classes")
-    standing = signatures.join(classes.select(F.col("class_id").alias("doc_id")), "doc_id", "left_semi")
-    standing = stored(standing.select("doc_id", "bands", "bits"), "standing")
-
-    members = standing.select("doc_id", F.explode(F.slice("bands", 1, FIRST_BANDS)).alias("band"))
-    smallest = members.groupBy("band").agg(F.min("doc_id").alias("a"), F.max("doc_id").alias("last"))
-    pairs = members.join(smallest.filter("a < last"), "band").filter("a < doc_id")
-    pairs = pairs.select("a", F.col("doc_id").alias("b")).distinct()
-    links = confirmed(stored(_likely(pairs, standing), "likely_pairs"))
-    labels = stored(components(links), "labels")
-
-    nearest = NEAREST
-    while True:
-        placed = standing.join(labels.toDF("doc_id", "component"), "doc_id", "left").withColumn(
-            "component", F.coalesce("component", "doc_id")
-        )
-        apart = stored(_apart(placed), "apart")
-        # Components only grow together, so other documents need no further look.
-        standing = stored(standing.join(apart.select("doc_id").distinct(), "doc_id", "left_semi"), "standing")
-        blocks = apart.join(standing.select("doc_id", "bits"), "doc_id").repartition("block")
-        pairs = blocks.sortWithinPartitions("block").mapInArrow(_nearest_apart(nearest), "a long, b long, more boolean")
-        pairs = stored(pairs.groupBy("a", "b").agg(F.bool_or("more").alias("more")), "likely_pairs")
-        links = confirmed(pairs)
-        if not links.isEmpty():
-            # The components so far are stars around their label.
-            labels = stored(components(labels.toDF("a", "b").union(links)), "labels")
-        if pairs.filter("more").isEmpty():
-            break
-        nearest *= WIDER
-
-    return (
-        signatures.select("doc_id", "n_shingles", "digest")
-        .join(classes, "digest", "left")
-        .join(labels.toDF("class_id", "component"), "class_id", "left")
-        .select("doc_id", "n_shingles", F.coalesce("component", "class_id", "doc_id").alias("component_id"))
-        .withColumn("kept", F.col("doc_id") == F.col("component_id"))
+    classes = set_classes(signatures)
+    standing = signatures.filter("size > 0").join(
+        classes.select(F.col("class_id").alias("doc_id")), "doc_id", "left_semi"
+    )
+    labels = similar_groups(
+        shared_keys(standing.drop("digest")), texts, RUN, PERCENT, _screen, _likely, first_keys=FIRST_BANDS
     )
+    return with_groups(signatures, classes, labels).withColumn("kept", F.col("doc_id") == F.col("component_id"))
 
 
 def document_near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
