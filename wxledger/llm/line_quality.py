@@ -18,6 +18,9 @@ from wxledger.session import read_table
 SYMBOLS = "#*$%&|<>"
 WINDOW = 8
 
+#: Buckets of marks (4 KiB each) up to which they are sent to all executors.
+MAX_BUCKETS = 1 << 14
+
 
 def _trim(text: Column) -> Column:
     return F.btrim(text, F.lit(WHITE))
@@ -109,9 +112,12 @@ def _without_lines(text: str, gone: str) -> Column:
 def _with_removed(measured: DataFrame, removed: DataFrame) -> DataFrame:
     """Join what is removed to its rows, so that texts which stay as they are don't move.
 
-    A bitmap of one bit a row tells them apart.
+    A bitmap of one bit a row tells them apart.  Where it would be too large to send to
+    all executors, all rows take part in the join.
     """
     bucket, bit = F.bitmap_bucket_number("_row"), F.bitmap_bit_position("_row")
+    if removed.select(bucket).distinct().count() > MAX_BUCKETS:
+        return measured.join(removed, "_row", "left")
     marks = removed.groupBy(bucket.alias("_bucket")).agg(F.bitmap_construct_agg(bit).alias("_bits"))
     byte = F.conv(F.hex(F.substring("_bits", F.floor(bit / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
     marked = F.coalesce(F.getbit(byte, (bit % 8).cast("int")) == 1, F.lit(False))
@@ -125,7 +131,8 @@ def quality_verdicts(
     host: str = "source",
     min_words: int = 20,
     max_repeat_percent: int = 30,
-    max_documents: int = 50,
+    max_share: float = 0.05,
+    min_documents: int = 20,
     max_boilerplate: float = 0.8,
     carried: Sequence[str] = (),
 ) -> DataFrame:
@@ -138,8 +145,8 @@ def quality_verdicts(
     result has those named by ``carried``.  A document fails the base rules with fewer than ``min_words`` words,
     or when over ``max_repeat_percent`` of its words lie in repeated runs of eight.
 
-    A line is boilerplate when over ``max_documents`` different texts of one host have
-    it.  It stays in the document with the smallest doc_id, so that of an article with
+    A line is boilerplate when over ``max_share`` of the different texts of one host have
+    it, and over ``min_documents`` of them: few texts tell little.  It stays in the document with the smallest doc_id, so that of an article with
     many near copies one remains, and is removed from all others.  A document is
     rejected when over ``max_boilerplate`` of the chars in its lines are removed.
 
@@ -166,13 +173,18 @@ def quality_verdicts(
         ),
         "line_quality",
     )
+    limits = measured.groupBy("_host").agg(
+        F.greatest(F.count_distinct("_text") * max_share, F.lit(min_documents)).alias("most")
+    )
     lines = measured.select("_row", "doc_id", "_host", "_text", F.inline("_hashes"))
     boilerplate = (
         lines.groupBy("_host", "line", "_text")
         .agg(F.min("doc_id").alias("first"))
         .groupBy("_host", "line")
         .agg(F.count("*").alias("texts"), F.min("first").alias("first"))
-        .filter(F.col("texts") > max_documents)
+        .filter(F.col("texts") > min_documents)
+        .join(limits, "_host")
+        .filter(F.col("texts") > F.col("most"))
         .select("_host", "line", "first")
     )
     removed = (
