@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable, Hashable
+from typing import Any
+
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -26,6 +29,21 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+_KEPT: dict[Hashable, Any] = {}
+
+
+def kept_in_worker(name: Hashable, build: Callable[[], Any]) -> Any:
+    """What ``build`` returns, kept in this Python worker for its next tasks.
+
+    A worker serves one operator after another.  It keeps one thing at a time, so that
+    the tables of earlier operators don't fill the executor.
+    """
+    if name not in _KEPT:
+        _KEPT.clear()
+        _KEPT[name] = build()
+    return _KEPT[name]
+
+
 class KeyFilter:
     """A bitmap of fixed size that tells which keys can't be in a set.
 

@@ -7,27 +7,28 @@ reader looks the lengths of four ids up in a table at once.
 
 from __future__ import annotations
 
+import json
 import os
-import zlib
+from array import array
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+import regex
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from wxledger.llm.common import stored
+from wxledger.llm.common import kept_in_worker, stored
 from wxledger.session import read_table
 
-#: Words kept in a worker's table; a full table starts anew, which changes no result.
-MAX_WORDS = 800_000
+#: Words, and pieces of words, kept in a worker's tables; a full table starts anew, which
+#: changes no result.
+MAX_KNOWN = 500_000
 
-#: New words encoded as one text.
-WORDS_AT_ONCE = 500
-
-#: Texts whose new words are encoded together.
-TEXTS_AT_ONCE = 200
+#: Texts whose words are looked up together.
+TEXTS_AT_ONCE = 4096
 
 #: The id that ends each document.
 END_ID = 2
@@ -36,73 +37,72 @@ END_ID = 2
 LENGTHS = (np.arange(256)[:, None] >> np.array([0, 2, 4, 6]) & 3) + 1
 
 
-def _base_words(word: str) -> tuple[str, ...]:
-    """Simpler words whose ids make up those of ``word``.
+def _plain_pattern(content: str) -> str | None:
+    """The pattern that cuts words of ASCII characters into the pieces that merges apply to.
 
-    Punctuation after a letter is a piece of its own, and the tokenizer ignores case.
+    None unless the tokenizer does nothing else to such words than to put them in lower case.
     """
-    if len(word) > 1 and word[-1] in ".," and word[-2].isalpha():
-        return (*_base_words(word[:-1]), word[-1])
-    return (word.lower() if word.isascii() and word.isalpha() else word,)
+    settings = json.loads(content)
+    normalizer, splitter = settings["normalizer"] or {}, settings["pre_tokenizer"] or {}
+    white = {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "}
+    match splitter.get("pretokenizers"):
+        case [
+            {"type": "Split", "pattern": {"Regex": pattern}, "behavior": "Removed", "invert": True},
+            {"type": "ByteLevel", "add_prefix_space": False, "use_regex": False},
+        ] if normalizer.get("normalizers") == [{"type": "NFC"}, white, {"type": "Lowercase"}]:
+            return pattern
+    return None
+
+
+#: The letter that stands for each byte in a byte-level vocabulary: printable ones for
+#: themselves, the others for those from U+0100 on, in order.
+_PRINTABLE = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
+BYTE_LETTERS = {byte: 0x100 + i for i, byte in enumerate(sorted(set(range(0x100)) - set(_PRINTABLE)))}
+
+#: Letters whose lower case and composed form every Unicode version agrees on.
+COMMON = r"[!-~\u00C0-\u017E]"
 
 
-class WordIds:
-    """Encodes texts word by word, with a tokenizer whose pieces never cross white space."""
+class WordIds(dict):
+    """The packed ids of each word, by a tokenizer whose pieces never cross white space."""
 
-    def __init__(self, content: str, dtype: str):
+    def __init__(self, content: str, code: str):
+        super().__init__()
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # a task has one core
-        self.tokenizer, self.dtype = Tokenizer.from_str(content), dtype
-        self.known: dict[str, bytes] = {}
-        vocabulary = self.tokenizer.get_vocab(with_added_tokens=True)
-        self.ends = np.zeros(max(vocabulary.values()) + 1, bool)
-        self.ends[[i for token, i in vocabulary.items() if token.endswith("</w>")]] = True
-
-    def _ids(self, texts: list[str]) -> list[list[int]]:
-        return [encoding.ids for encoding in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-
-    def _learn(self, new: set[str]) -> None:
-        parts = {word: _base_words(word) for word in new}
-        bases = list({base for own in parts.values() for base in own} - self.known.keys())
-        # A word of letters is one piece: many are encoded as one text, and cut at word ends.
-        letters = [base for base in bases if base.isalpha()]
-        for i in range(0, len(letters), WORDS_AT_ONCE):
-            own = letters[i : i + WORDS_AT_ONCE]
-            ids = np.array(self._ids([" ".join(own)])[0], self.dtype)
-            ends = np.flatnonzero(self.ends[ids]) + 1
-            if len(ends) == len(own):
-                packed, starts = ids.tobytes(), [0, *ends.tolist()]
-                size = ids.itemsize
-                for base, first, end in zip(own, starts, starts[1:]):
-                    self.known[base] = packed[first * size : end * size]
-        rest = [base for base in bases if base not in self.known]
-        for base, ids in zip(rest, self._ids(rest)):
-            self.known[base] = np.array(ids, self.dtype).tobytes()
-        for word, own in parts.items():
-            self.known[word] = b"".join([self.known[base] for base in own])
-
-    def encode(self, texts: list[str | None]) -> list[bytes]:
-        """Packed ids of each text."""
-        words = [[word for word in (text or "").replace("\n", " ").split(" ") if word] for text in texts]
-        all_words = set().union(*words)
-        new = all_words - self.known.keys()
-        if new:
-            if len(self.known) + len(new) > MAX_WORDS:
-                self.known.clear()
-                new = all_words
-            self._learn(new)
-        return [b"".join([self.known[word] for word in own]) for own in words]
-
-
-_BUILT: dict[int, WordIds] = {}
-
-
-def _word_ids(content: str, dtype: str) -> WordIds:
-    """The worker's word table for a tokenizer, kept for its next tasks."""
-    key = hash(content)
-    if key not in _BUILT:
-        _BUILT.clear()
-        _BUILT[key] = WordIds(content, dtype)
-    return _BUILT[key]
+        self.tokenizer, self.code = Tokenizer.from_str(content), code
+        self.merged, self.pieces = self.tokenizer.model.tokenize, {}
+        pattern = _plain_pattern(content)
+        self.cut = pattern and regex.compile(pattern).findall
+        # Words in which an added token may begin are left to the tokenizer, as are rare letters.
+        added = {token.content[0] for token in self.tokenizer.get_added_tokens_decoder().values()}
+        others = "".join(f"--{regex.escape(letter)}" for letter in sorted(added))
+        self.plain = regex.compile(f"(?V1)[{COMMON}{others}]*").fullmatch
+
+    def _piece(self, piece: str) -> bytes:
+        letters = piece if piece.isascii() else piece.encode().decode("latin-1").translate(BYTE_LETTERS)
+        ids = array(self.code, [token.id for token in self.merged(letters)]).tobytes()
+        if len(self.pieces) >= MAX_KNOWN:
+            self.pieces.clear()
+        self.pieces[piece] = ids
+        return ids
+
+    def __missing__(self, word: str) -> bytes:
+        if self.cut and self.plain(word):
+            known = self.pieces
+            ids = b"".join([known.get(piece) or self._piece(piece) for piece in self.cut(word.lower())])
+        else:
+            ids = array(self.code, self.tokenizer.encode(word, add_special_tokens=False).ids).tobytes()
+        if len(self) >= MAX_KNOWN:
+            self.clear()
+        self[word] = ids
+        return ids
+
+    def encode(self, texts: pa.Array) -> pa.Array:
+        """Packed ids of each text; each distinct word is looked up once."""
+        lists = pc.split_pattern(pc.replace_substring(pc.fill_null(texts, ""), "\n", " "), " ")
+        words = lists.flatten().dictionary_encode()
+        ids = pa.array([self[word] for word in words.dictionary.to_pylist()], pa.binary())
+        return pc.binary_join(pa.ListArray.from_arrays(lists.offsets, ids.take(words.indices)), b"")
 
 
 def pack(ranks: np.ndarray) -> tuple[bytes, bytes]:
@@ -137,20 +137,17 @@ def write_token_files(docs: DataFrame, tokenizer: str) -> tuple[DataFrame, np.nd
     """
     spark = docs.sparkSession
     vocabulary = Tokenizer.from_str(tokenizer).get_vocab_size(with_added_tokens=True)
-    dtype = "<u2" if vocabulary <= 1 << 16 else "<u4"
+    dtype, code = ("<u2", "H") if vocabulary <= 1 << 16 else ("<u4", "I")
     shared = spark.sparkContext.broadcast(tokenizer)
     end = np.array([END_ID], dtype).tobytes()
 
     def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words = _word_ids(shared.value, dtype)
+        words = kept_in_worker(("words", hash(shared.value)), lambda: WordIds(shared.value, code))
         for batch in batches:
-            texts = batch["text"]
-            ids = [
-                own + end
-                for i in range(0, len(texts), TEXTS_AT_ONCE)
-                for own in words.encode(texts.slice(i, TEXTS_AT_ONCE).to_pylist())
-            ]
-            yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(ids, pa.binary())], ["doc_id", "ids"])
+            for i in range(0, len(batch), TEXTS_AT_ONCE):
+                part = batch.slice(i, TEXTS_AT_ONCE)
+                ids = pc.binary_join_element_wise(words.encode(part["text"]), end, b"")
+                yield pa.RecordBatch.from_arrays([part["doc_id"], ids], ["doc_id", "ids"])
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(vocabulary, np.int64)
