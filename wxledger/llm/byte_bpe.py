@@ -24,6 +24,7 @@ import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wxledger.llm.common import kept_in_worker
 from wxledger.session import read_table
 
 #: How the vocabulary's texts are split before encoding.
@@ -226,17 +227,12 @@ class StreamingDecoder:
         return self.utf8.decode(b"".join(map(self.tokens.__getitem__, ids)), final)
 
 
-#: What a worker has built from a vocabulary, to be used again by its next tasks.
-_BUILT: dict[int, tuple[list[bytes], ChunkIds]] = {}
-
-
 def _built(content: bytes) -> tuple[list[bytes], ChunkIds]:
-    key = hash(content)
-    if key not in _BUILT:
-        _BUILT.clear()
+    def build() -> tuple[list[bytes], ChunkIds]:
         tokens = parse_ranks(content)
-        _BUILT[key] = tokens, ChunkIds(MergeTransducer(tokens))
-    return _BUILT[key]
+        return tokens, ChunkIds(MergeTransducer(tokens))
+
+    return kept_in_worker(("ranks", hash(content)), build)
 
 
 def read_ranks(path: str | None = None) -> bytes:

@@ -17,7 +17,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wxledger.llm.common import KeyFilter, stored
+from wxledger.llm.common import KeyFilter, kept_in_worker, stored
 from wxledger.llm.components import components
 
 #: 64-bit words of a fold.
@@ -33,7 +33,7 @@ BLOCK = 1 << 15
 #: Pairs compared at a time.
 PAIRS = 1 << 20
 
-MAX_KNOWN = 400_000  # word hashes kept in a worker's table
+MAX_KNOWN = 200_000  # word hashes kept in a worker's table
 
 _PLACE = np.random.default_rng(5).integers(1 << 62, size=16, dtype=np.uint64) * 2 + 1
 _MIX = np.uint64(0x9E3779B97F4A7C15)
@@ -49,9 +49,6 @@ class WordHashes(dict):
         return value
 
 
-_WORDS = WordHashes()
-
-
 def mixed(values: np.ndarray) -> np.ndarray:
     """64-bit values with their bits well spread."""
     values = (values ^ (values >> np.uint64(31))) * _MIX
@@ -66,7 +63,8 @@ def shingle_set(text: str | None, run: int) -> np.ndarray:
     words = (text or "").encode().lower().split()
     if not words:
         return np.zeros(0, np.uint64)
-    hashes = np.fromiter(map(_WORDS.__getitem__, words), np.uint64, len(words))
+    known = kept_in_worker("word hashes", WordHashes)
+    hashes = np.fromiter(map(known.__getitem__, words), np.uint64, len(words))
     if len(words) < run:
         return mixed((hashes * _PLACE[: len(words)]).sum(keepdims=True) + np.uint64(len(words)))
     runs = len(words) - run + 1
