@@ -1,3 +1,5 @@
+from pyspark.sql import functions as F
+
 import corpus_pipeline
 from wxledger.session import read_table
 
@@ -36,3 +38,23 @@ def test_one_of_repeated_rows_stays(spark, small_dir):
     for stage in (corpus_pipeline.distinct_documents, corpus_pipeline.without_repeats):
         docs = corpus_pipeline.stored(stage(spark, docs, small_dir), "test")
         assert sorted((r.doc_id, r.text) for r in docs.collect()) == sorted(texts.items())
+
+
+def test_other_columns_may_have_any_name(spark, small_dir):
+    # Columns named like those that the stages work with.
+    names = ["kept", "n_words", "key", "row", "spans", "_text", "component_id"]
+    docs = read_table(spark, small_dir, "documents").withColumns({name: F.col("doc_id") for name in names})
+    for _, stage in corpus_pipeline.STAGES[:-1]:
+        columns = docs.columns
+        docs = corpus_pipeline.stored(stage(spark, docs, small_dir), "test")
+        assert docs.columns == columns
+    assert docs.count() and docs.filter(" OR ".join(f"{name} <> doc_id" for name in names)).isEmpty()
+
+
+def test_one_copy_of_a_passage_stays(spark, small_dir):
+    # A passage made up for the test, in three documents.
+    passage = " ".join(f"shared{i}" for i in range(60))
+    rows = [(i, f"begin{i} {passage} end{i}", "en", "a", 0) for i in range(3)]
+    docs = spark.createDataFrame(rows, read_table(spark, small_dir, "documents").schema)
+    texts = [r.text for r in corpus_pipeline.without_repeats(spark, docs, small_dir).collect()]
+    assert len(texts) == 3 and sum(passage in text for text in texts) == 1

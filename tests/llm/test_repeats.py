@@ -2,8 +2,9 @@ import random
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
-from wxledger.llm.repeats import document_repeats, prefix_intervals, remove_repeats
+from wxledger.llm.repeats import document_repeats, prefix_intervals, remove_repeats, text_without_repeats
 from wxledger.session import read_table
 
 
@@ -57,6 +58,27 @@ def test_made_up_texts(spark, length):
     assert result(remove_repeats(docs, length)) == expected(rows, length)
 
 
+def test_one_text_keeps_each_string(spark):
+    # Made-up texts with shared passages, whose extents differ, and periodic ones.
+    rng, length = random.Random(3), 20
+    noise = lambda n: "".join(rng.choices("abcd", k=n))
+    passages = [noise(rng.randint(15, 60)) for _ in range(8)]
+    rows = [(i, "".join(noise(rng.randint(0, 9)) + rng.choice(passages)[rng.randint(0, 9) :] for _ in range(4))) for i in range(60)]
+    rows += [(100, "x" * 300), (101, "x" * 200), (102, "xy" * 90), (103, passages[0] * 3), (104, rows[0][1])]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    keys = {r.doc_id: r.key for r in docs.select("doc_id", F.xxhash64("doc_id", "text").alias("key")).collect()}
+    first = {}
+    for doc_id, text in rows:
+        for i in range(len(text) - length + 1):
+            own = text[i : i + length]
+            first[own] = min(keys[doc_id], first.get(own, keys[doc_id]))
+    wanted = {}
+    for doc_id, text in rows:
+        gone = {i + k for i in range(len(text) - length + 1) if first[text[i : i + length]] < keys[doc_id] for k in range(length)}
+        wanted[doc_id] = "".join(c for i, c in enumerate(text) if i not in gone)
+    assert {r.doc_id: r.text for r in text_without_repeats(docs, length, keep_one=True).collect()} == wanted
+
+
 def test_repeated_rows_and_empty_table(spark):
     docs = spark.createDataFrame([(1, "same text " * 3)] * 2, "doc_id long, text string")
     rows = remove_repeats(docs, 20).collect()

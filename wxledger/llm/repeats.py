@@ -22,6 +22,9 @@ from wxledger.session import read_table
 #: Positions looked at together; longer texts are read in overlapping parts.
 PART = 1 << 16
 
+#: Bits of a text's key that tell its places from those of other texts.
+LOW = (1 << 32) - 1
+
 _RANDOM = np.random.default_rng(11)
 _BYTE = _RANDOM.integers(1 << 62, size=256, dtype=np.uint64) * 4 + 3
 _BASE = 0x9E3779B97F4A7C15
@@ -121,11 +124,33 @@ def prefix_intervals(common: list[int]) -> Iterator[tuple[int, int, int]]:
             stack.append((depth, first))
 
 
-def _repeated_extents(lefts: list[bytes], rights: list[bytes], width: int) -> Iterator[tuple[int, int, int]]:
+#: Less than any length, also when another is added.
+NOTHING = -(1 << 40)
+
+
+def _reach_of_smaller(common: list[int], keys: list[int]) -> list[int]:
+    """How much each of some sorted strings shares with the nearest before it that has a smaller key.
+
+    ``common`` holds the length of the prefix that each string shares with the one before.
+    Where no other has a smaller key, the result is NOTHING.
+    """
+    out, stack = [], []  # strings whose keys ascend, and what each shares with the one below
+    for key, shared in zip(keys, [0, *common]):
+        while stack and stack[-1][0] >= key:
+            shared = min(shared, stack.pop()[1])
+        out.append(shared if stack else NOTHING)
+        stack.append((key, shared))
+    return out
+
+
+def _repeated_extents(
+    lefts: list[bytes], rights: list[bytes], width: int, keys: list[int] | None = None
+) -> Iterator[tuple[int, int, int]]:
     """For suffixes that begin alike: which repeat ``width`` more bytes, to the left and right together.
 
-    ``rights`` are sorted; ``lefts`` are read backwards.  Yields the number of a suffix and
-    how far its repeated string reaches to both sides.
+    ``rights`` are sorted; ``lefts`` are read backwards.  Given ``keys``, only what a suffix
+    with a smaller key has counts as repeated.  Yields the number of a suffix and how far
+    its repeated string reaches to both sides.
     """
     n = len(rights)
     right, right_lengths = _matrix(rights, width)
@@ -137,7 +162,11 @@ def _repeated_extents(lefts: list[bytes], rights: list[bytes], width: int) -> It
     def reach(members: np.ndarray) -> np.ndarray:
         """How far each of the members, sorted by the left, agrees with another there."""
         beside = _common(left, left_lengths, members[:-1], members[1:])
-        return np.maximum(np.append(beside, 0), np.insert(beside, 0, 0))
+        if keys is None:
+            return np.maximum(np.append(beside, 0), np.insert(beside, 0, 0))
+        shared, own = beside.tolist(), [keys[i] for i in members.tolist()]
+        after = _reach_of_smaller(shared[::-1], own[::-1])[::-1]
+        return np.maximum(_reach_of_smaller(shared, own), after)
 
     most = np.empty(n, np.int64)
     most[order] = reach(order)
@@ -151,10 +180,11 @@ def _repeated_extents(lefts: list[bytes], rights: list[bytes], width: int) -> It
             yield int(members[i]), int(reached[i]), depth
 
 
-def repeated_spans(texts: DataFrame, length: int) -> DataFrame:
+def repeated_spans(texts: DataFrame, length: int, keep_one: bool = False) -> DataFrame:
     """Spans of ``texts`` (key, text) that strings of ``length`` bytes found elsewhere cover.
 
-    Returns key, start and end in bytes; spans may overlap.
+    With ``keep_one``, only strings count that a text with a smaller key has too, so that
+    each string stays somewhere.  Returns key, start and end in bytes; spans may overlap.
     """
     half, side = length // 2, length - length // 2
 
@@ -182,14 +212,22 @@ def repeated_spans(texts: DataFrame, length: int) -> DataFrame:
             yield batch.filter(pa.array(maybe(batch["half"].to_numpy())))
 
     candidates = stored(anchors.mapInArrow(passed, anchors.schema), "repeat_candidates")
-    whole = candidates.groupBy("half", "around").count().filter("count > 1").select("half", "around")
-    spans = candidates.join(whole, ["half", "around"]).select(
+    whole = candidates.groupBy("half", "around").agg(F.count("*").alias("n"), F.min("key").alias("first"))
+    covered = candidates.join(whole.filter("n > 1"), ["half", "around"])
+    spans = (covered.filter("key > first") if keep_one else covered).select(
         "key", F.greatest(F.col("at") - side, F.lit(0)).alias("start"), (F.col("at") + length).alias("end")
     )
 
-    # Elsewhere, compare the text on both sides of the anchors.
-    varied = candidates.join(alike.filter("varied").select("half"), "half", "left_semi")
-    in_text, in_half = KeyFilter(varied, "key"), KeyFilter(varied, "half")
+    # Elsewhere, compare the text on both sides of the anchors.  One anchor stands for all
+    # with the same surroundings.
+    varied = (
+        candidates.join(alike.filter("varied").select("half"), "half", "left_semi")
+        .groupBy("half", "around")
+        .agg(F.min(F.struct("key", "at")).alias("one"))
+        .select("half", "one.key", (F.col("one.key").bitwiseAND(LOW) + F.col("one.at")).alias("place"))
+    )
+    varied = stored(varied, "varied_anchors")
+    in_text, in_half, in_place = (KeyFilter(varied, c) for c in ("key", "half", "place"))
 
     def with_sides(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         anchors = Anchors(length)
@@ -198,57 +236,67 @@ def repeated_spans(texts: DataFrame, length: int) -> DataFrame:
             rows = []
             for key, text in zip(batch["key"].to_pylist(), batch["text"]):
                 text = (text.as_py() or "").encode()
-                at, hashes, _ = anchors.find(text)
-                chosen = in_half(hashes.view(np.int64))
-                for i, own in zip(at[chosen].tolist(), hashes.view(np.int64)[chosen].tolist()):
+                at, hashes, around = anchors.find(text)
+                first = np.unique(np.stack([hashes, around]), axis=1, return_index=True)[1]
+                at, hashes, around = at[first], hashes[first].view(np.int64), around[first].view(np.int64)
+                chosen = in_half(hashes) & in_place((key & LOW) + at)
+                for i, own, about in zip(at[chosen].tolist(), hashes[chosen].tolist(), around[chosen].tolist()):
                     left = text[max(0, i - side) : i][::-1]
-                    rows.append((key, i, own, left, text[i + half : i + half + side]))
-            columns = list(zip(*rows)) or [[]] * 5
-            kinds = [pa.int64(), pa.int64(), pa.int64(), pa.binary(), pa.binary()]
+                    rows.append((key, i, own, about, left, text[i + half : i + half + side]))
+            columns = list(zip(*rows)) or [[]] * 6
+            kinds = [pa.int64()] * 4 + [pa.binary()] * 2
             yield pa.RecordBatch.from_arrays(
-                [pa.array(c, kind) for c, kind in zip(columns, kinds)], ["key", "at", "half", "left", "right"]
+                [pa.array(c, kind) for c, kind in zip(columns, kinds)], ["key", "at", "half", "around", "left", "right"]
             )
 
     def scanned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for group in _groups(batches):
-            keys, places, lefts, rights = group
+        for keys, places, halves, arounds, lefts, rights in _groups(batches):
             rows = [
-                (keys[i], places[i] - before, places[i] + half + after)
-                for i, before, after in _repeated_extents(lefts, rights, side)
+                (keys[i], places[i], halves[i], arounds[i], before, half + after)
+                for i, before, after in _repeated_extents(lefts, rights, side, keys if keep_one else None)
             ]
             if rows:
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(c, pa.int64()) for c in zip(*rows)], ["key", "start", "end"]
+                    [pa.array(c, pa.int64()) for c in zip(*rows)], ["key", "at", "half", "around", "before", "after"]
                 )
 
-    suffixes = texts.mapInArrow(with_sides, "key long, at long, half long, left binary, right binary")
+    suffixes = texts.mapInArrow(
+        with_sides, "key long, at long, half long, around long, left binary, right binary"
+    )
     partial = suffixes.repartition("half").sortWithinPartitions("half", "right").mapInArrow(
-        scanned, "key long, start long, end long"
+        scanned, "key long, at long, half long, around long, before long, after long"
+    )
+    if keep_one:
+        # The same surroundings may come again in the text that keeps them.
+        partial = partial.drop("at").join(candidates, ["key", "half", "around"])
+    partial = partial.select(
+        "key", (F.col("at") - F.col("before")).alias("start"), (F.col("at") + F.col("after")).alias("end")
     )
     return spans.unionByName(partial)
 
 
-def _groups(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[list, list, list, list]]:
+def _groups(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[list, ...]]:
     """Rows with the same ``half``, which come together, where there are two or more."""
-    own, group = None, ([], [], [], [])
+    names = ("key", "at", "half", "around", "left", "right")
+    own, group = None, tuple([] for _ in names)
     for batch in batches:
         halves = batch["half"].to_numpy()
         cuts = [0, *(np.flatnonzero(halves[1:] != halves[:-1]) + 1).tolist(), len(halves)]
-        columns = [batch[c].to_pylist() for c in ("key", "at", "left", "right")]
+        columns = [batch[c].to_pylist() for c in names]
         for first, end in zip(cuts, cuts[1:]):
             if first == end:
                 continue
             if halves[first] != own:
                 if len(group[0]) > 1:
                     yield group
-                own, group = halves[first], ([], [], [], [])
+                own, group = halves[first], tuple([] for _ in names)
             for column, values in zip(group, columns):
                 column.extend(values[first:end])
     if len(group[0]) > 1:
         yield group
 
 
-def text_without_repeats(docs: DataFrame, length: int) -> DataFrame:
+def text_without_repeats(docs: DataFrame, length: int, keep_one: bool = False) -> DataFrame:
     """doc_id and text after ``remove_repeats``, without characters that lost some bytes."""
 
     def decoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -256,16 +304,20 @@ def text_without_repeats(docs: DataFrame, length: int) -> DataFrame:
             texts = [kept.as_py().decode("utf-8", "ignore") for kept in batch["kept"]]
             yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(texts, pa.string())], ["doc_id", "text"])
 
-    return remove_repeats(docs, length).select("doc_id", "kept").mapInArrow(decoded, "doc_id long, text string")
+    return remove_repeats(docs, length, keep_one).select("doc_id", "kept").mapInArrow(decoded, "doc_id long, text string")
 
 
-def remove_repeats(docs: DataFrame, length: int = 400) -> DataFrame:
+def remove_repeats(docs: DataFrame, length: int = 400, keep_one: bool = False) -> DataFrame:
     """Remove every byte of a text that a repeated string covers; ``docs`` has doc_id and text.
 
     A string of ``length`` bytes is repeated when it also starts anywhere else, in the same
     text or another.  All its occurrences go, also overlapping ones, and strings are judged
     on the texts as given.
 
+    With ``keep_one``, a string counts as repeated only in texts other than the first that
+    has it, in an order by hash: each string stays in one text, with all its occurrences
+    there.
+
     Returns doc_id, n_bytes (of the text in UTF-8), n_removed, n_spans (runs of removed
     bytes) and kept (binary: what remains, which may end within a character).
 
@@ -274,7 +326,7 @@ def remove_repeats(docs: DataFrame, length: int = 400) -> DataFrame:
     """
     texts = docs.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text"))
     texts = texts.withColumn("key", F.xxhash64("doc_id", "text"))
-    spans = repeated_spans(texts.select("key", "text"), length)
+    spans = repeated_spans(texts.select("key", "text"), length, keep_one)
     spans = stored(
         spans.groupBy("key").agg(F.array_sort(F.collect_set(F.struct("start", "end"))).alias("spans")), "repeats"
     )
@@ -325,7 +377,15 @@ def remove_repeats(docs: DataFrame, length: int = 400) -> DataFrame:
 
 
 def document_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """What repeated strings of 400 bytes take from each document of the documents table."""
+    """What repeated strings of 400 bytes take from each document of the documents table.
+
+    ``text`` is what remains, without characters that lost some of their bytes.
+    """
     return remove_repeats(read_table(spark, tables_dir, "documents")).select(
-        "doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256")
+        "doc_id",
+        "n_bytes",
+        "n_removed",
+        "n_spans",
+        F.sha2("kept", 256).alias("kept_sha256"),
+        F.try_validate_utf8("kept").alias("text"),
     )
