@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -82,3 +83,73 @@ _p_value_udf = F.pandas_udf(_p_values, T.DoubleType())
 def t_test_p_value(t: Column, df: Column) -> Column:
     """Two-sided p-value of a t statistic, computed in an Arrow-batched helper."""
     return _p_value_udf(t.cast("double"), df.cast("double"))
+
+
+def lower_gamma(x: np.ndarray, shape: np.ndarray) -> np.ndarray:
+    """Distribution function at ``x`` >= 0 of a gamma distribution with scale 1."""
+    x, a = np.broadcast_arrays(np.asarray(x, float), np.asarray(shape, float))
+    out = np.zeros(x.shape)
+    # With a shape this large the cube root is as good as normal.
+    large = a > 1e4
+    if large.any():
+        b = 9 * a[large]
+        z = (np.cbrt(x[large] / a[large]) - 1 + 1 / b) * np.sqrt(b)
+        out[large] = normal_share(z)
+    log_gamma = np.array([math.lgamma(v) for v in a.ravel().tolist()]).reshape(a.shape)
+    with np.errstate(divide="ignore"):
+        front = np.exp(a * np.log(x) - x - log_gamma)
+    low = ~large & (x < a + 1) & (x > 0)
+    if low.any():  # the power series
+        own, at = a[low], x[low]
+        term = total = 1 / own
+        while (term > total * 1e-16).any():
+            own = own + 1
+            term = term * at / own
+            total = total + term
+        out[low] = total * front[low]
+    high = ~large & (x >= a + 1)
+    if high.any():  # the upper tail as a continued fraction, from its far end
+        own, at = a[high], x[high]
+        tail = np.zeros(own.shape)
+        for n in range(1000, 0, -1):
+            tail = n * (n - own) / (at + 2 * n + 1 - own - tail)
+        out[high] = 1 - front[high] / (at + 1 - own - tail)
+    return out
+
+
+def normal_share(z: np.ndarray) -> np.ndarray:
+    """Distribution function of the standard normal distribution."""
+    half = lower_gamma(np.square(z) / 2, np.float64(0.5)) / 2
+    return np.where(z < 0, 0.5 - half, 0.5 + half)
+
+
+def inverse_normal(share: np.ndarray, most: float = 6.0) -> np.ndarray:
+    """Quantiles of the standard normal distribution, limited to ``most`` on both sides."""
+    share = np.asarray(share, float)
+    upper = np.maximum(share, 1 - share)
+    z = np.zeros(share.shape)
+    # On the upper half each of Newton's steps stays below the quantile.
+    for _ in range(50):
+        step = (upper - normal_share(z)) * math.sqrt(2 * math.pi) * np.exp(z * z / 2)
+        z = np.minimum(z + step, most)
+        if (np.abs(step) < 1e-12).all() or (z == most).all():
+            break
+    return np.where(share < 0.5, -z, z)
+
+
+@F.pandas_udf(T.DoubleType())
+def gamma_distribution(x: pd.Series, shape: pd.Series) -> pd.Series:
+    """Distribution function of a gamma distribution with scale 1; null where an input is."""
+    known = x.notna() & shape.notna()
+    out = pd.Series(np.nan, x.index)
+    out[known] = lower_gamma(x[known].to_numpy(), shape[known].to_numpy())
+    return out
+
+
+@F.pandas_udf(T.DoubleType())
+def normal_quantile(share: pd.Series) -> pd.Series:
+    """Quantile of the standard normal distribution, between -6 and 6; null where the share is."""
+    known = share.notna()
+    out = pd.Series(np.nan, share.index)
+    out[known] = inverse_normal(share[known].to_numpy())
+    return out

@@ -18,6 +18,7 @@ from wxledger.operators import (
     deliveries,
     elements,
     fetches,
+    indices,
     presentation,
     profiling,
     quantiles,
@@ -421,6 +422,34 @@ def nearest_neighbor_stations(spark: SparkSession, tables_dir: str) -> DataFrame
     return spatial.nearest_neighbor_stations(load_stations(spark, tables_dir))
 
 
+def complete_daily_series(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A daily temperature series without gaps for every station, and where each value is from."""
+    return runs.complete_daily_series(load_latest(spark, tables_dir), nearest_neighbor_stations(spark, tables_dir))
+
+
+def network_temperature_index(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Yearly temperature of the whole network, whichever stations report."""
+    return indices.network_temperature_index(load_latest(spark, tables_dir))
+
+
+def drought_index(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Standardized precipitation index over three months, per station and month."""
+    return indices.drought_index(load_latest(spark, tables_dir))
+
+
+def climate_type_classification(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Köppen climate type of every station."""
+    return indices.climate_type_classification(load_latest(spark, tables_dir))
+
+
+def observation_version_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every version of each station-day with its time of validity, written and read back."""
+    history = deliveries.observation_version_history(
+        load_deliveries(spark, tables_dir), load_fetch_log(spark, tables_dir)
+    )
+    return tables.written(history, job_dir(spark, "observation_versions"))
+
+
 def neighbor_consistency_check(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Daily maxima far from their neighbours' mean."""
     neighbors = spatial.nearest_neighbor_stations(load_stations(spark, tables_dir))

@@ -12,7 +12,7 @@ map task, never as one task holding all its copies.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wxledger.functions.parsing import attribute_part, measure_value, strict_date
@@ -140,6 +140,35 @@ def revision_changes(deliveries: DataFrame, fetch_log: DataFrame) -> DataFrame:
     )
 
 
+def observation_version_history(deliveries: DataFrame, fetch_log: DataFrame) -> DataFrame:
+    """Every version of each station-day, with the time from which and to which it was valid.
+
+    A version is a run of successive deliveries with the same (tmax, tmin, prcp) values;
+    values that return later form a new one.  The versions valid at some time are the
+    current table as it was then.  Only the changes of a station-day are numbered, and
+    Spark sorts deliveries on disk where one day has very many.
+    """
+    per_fetch = (
+        dated_deliveries(deliveries, fetch_log)
+        .groupBy(*DAY_KEY, "fetch_id")
+        .agg(F.max("requested_at").alias("requested_at"), F.max(F.struct("tmax", "tmin", "prcp")).alias("v"))
+    )
+    order = Window.partitionBy(*DAY_KEY).orderBy("requested_at", "fetch_id")
+    changes = per_fetch.withColumn("before", F.lag("v").over(order)).where(
+        F.col("before").isNull() | ~F.col("v").eqNullSafe(F.col("before"))
+    )
+    return changes.select(
+        *DAY_KEY,
+        F.row_number().over(order).alias("version_no"),
+        F.col("fetch_id").cast("bigint").alias("fetch_id"),
+        F.col("requested_at").alias("valid_from"),
+        F.lead("requested_at").over(order).alias("valid_to"),
+        (F.col("v.tmax") / 10).alias("tmax_c"),
+        (F.col("v.tmin") / 10).alias("tmin_c"),
+        (F.col("v.prcp") / 10).alias("prcp_mm"),
+    )
+
+
 def late_corrections(
     deliveries: DataFrame, fetch_log: DataFrame, min_lag_days: int = 30
 ) -> DataFrame:

@@ -143,6 +143,57 @@ def interpolate_short_gaps(latest: DataFrame, max_gap_days: int = 3) -> DataFram
     )
 
 
+def complete_daily_series(
+    latest: DataFrame, neighbors: DataFrame, max_gap_days: int = 3, low: float = -45.0, high: float = 55.0
+) -> DataFrame:
+    """Daily mean temperature of each station from its first to its last known day.
+
+    Days with a value from ``low`` to ``high`` are known and keep it.  Gaps of up to
+    ``max_gap_days`` days are filled along a straight line.  On each day of a longer gap,
+    the neighbours with a known value tell how much warmer than usual it was, each against
+    its own mean of the calendar month; their mean is added to that of the station.
+    ``source`` says which: observed, interpolated, neighbors or missing.
+    """
+    known = latest.where(F.col("temp_c").between(low, high)).select("station", "obs_date", "temp_c")
+    w = Window.partitionBy("station").orderBy("obs_date")
+    days = known.select(
+        "station",
+        F.col("obs_date").alias("a"),
+        F.col("temp_c").alias("ta"),
+        F.lead("temp_c").over(w).alias("tb"),
+        F.coalesce(F.datediff(F.lead("obs_date").over(w), "obs_date"), F.lit(1)).alias("span"),
+    ).select("*", F.explode(F.sequence(F.lit(0), F.col("span") - 1)).alias("offset"))
+    short = F.col("span") <= max_gap_days + 1
+    line = F.col("ta") + (F.col("tb") - F.col("ta")) * F.col("offset") / F.col("span")
+    days = days.select(
+        "station",
+        F.date_add("a", F.col("offset")).alias("obs_date"),
+        F.when(F.col("offset") == 0, F.col("ta")).when(short, line).alias("temp_c"),
+        F.when(F.col("offset") == 0, F.lit("observed")).when(short, F.lit("interpolated")).alias("source"),
+    )
+    month = F.month("obs_date").alias("month")
+    usual = known.groupBy("station", month).agg(F.avg("temp_c").alias("usual"))
+    warmer = known.withColumn("month", month).join(usual, ["station", "month"]).select(
+        F.col("station").alias("neighbor"), "obs_date", (F.col("temp_c") - F.col("usual")).alias("warmer")
+    )
+    estimates = (
+        days.where("source IS NULL")
+        .select("station", "obs_date", month)
+        .join(neighbors.select("station", "neighbor"), "station")
+        .join(warmer, ["neighbor", "obs_date"])
+        .groupBy("station", "obs_date", "month")
+        .agg(F.avg("warmer").alias("warmer"))
+        .join(usual, ["station", "month"])
+        .select("station", "obs_date", (F.col("usual") + F.col("warmer")).alias("estimate"))
+    )
+    return days.join(estimates, ["station", "obs_date"], "left").select(
+        "station",
+        "obs_date",
+        F.coalesce("temp_c", "estimate").alias("temp_c"),
+        F.coalesce("source", F.when(F.col("estimate").isNotNull(), F.lit("neighbors")).otherwise(F.lit("missing"))).alias("source"),
+    )
+
+
 # Reference SQL (DuckDB).
 def _over_latest(body: str) -> str:
     return "WITH " + LATEST_CTE + ",\n" + body

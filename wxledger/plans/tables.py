@@ -26,13 +26,17 @@ def print_figures(title: str, df: DataFrame) -> None:
         print(f"{title}: {', '.join(f'{name}={value}' for name, value in row.asDict().items())}")
 
 
-def write_report(df: DataFrame, output_path: str, name: str) -> DataFrame:
-    """Write a report table beside a job's output, as ``<output_path>_<name>``."""
-    path = f"{output_path.rstrip('/')}_{name}"
+def written(df: DataFrame, path: str) -> DataFrame:
+    """Write a table as Parquet and read it back."""
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def write_report(df: DataFrame, output_path: str, name: str) -> DataFrame:
+    """Write a report table beside a job's output, as ``<output_path>_<name>``."""
+    return written(df, f"{output_path.rstrip('/')}_{name}")
+
+
 @dataclass
 class PrepareResult:
     obs: DataFrame
@@ -59,13 +63,23 @@ def prepare_clean_table(raw: DataFrame, obs_path: str) -> PrepareResult:
     return result
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists, in any storage that Spark reads."""
+    own = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return own.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(own)
+
+
+def folder_bytes(spark: SparkSession, path: str) -> int:
+    """Size of all files in a folder."""
+    own = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    fs = own.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return int(fs.getContentSummary(own).getLength())
+
+
 def load_observations(spark: SparkSession, obs_path: str) -> DataFrame:
     """Load a written observation table with the declared schema; a missing table is
     an error that names the path."""
-    jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(obs_path)
-    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(path):
+    if not path_exists(spark, obs_path):
         raise FileNotFoundError(f"observation table not found: {obs_path}")
     return spark.read.schema(OBS_SCHEMA).parquet(obs_path)
 
@@ -164,12 +178,8 @@ class SampleResult:
 def write_sample(obs: DataFrame, path: str, fraction: float = 0.05, seed: int = 42) -> SampleResult:
     """Draw the stratified sample, write it as its own table and report rows and size."""
     spark = obs.sparkSession
-    sample_observations(obs, fraction, seed).write.parquet(path)
-    written = spark.read.parquet(path)
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    size = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).getContentSummary(p).getLength()
-    result = SampleResult(sample=written, n_rows=written.count(), size_bytes=int(size))
+    sample = written(sample_observations(obs, fraction, seed), path)
+    result = SampleResult(sample=sample, n_rows=sample.count(), size_bytes=folder_bytes(spark, path))
     print(f"sample at {path}: n_rows={result.n_rows}, size_bytes={result.size_bytes}")
     return result
 
