@@ -8,6 +8,7 @@ before full sets are compared, which pays where many documents share its rarest
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -156,17 +157,34 @@ def ngram_groups(docs: DataFrame, run: int = RUN, percent: int = PERCENT) -> Dat
 
     asked = entries.groupBy("doc_id").agg(F.array_min(F.array(*[cost(k + 1) for k in range(MOST)]))["asked"].alias("asked"))
     chosen = entries.join(asked, "doc_id").filter(F.col("place") < F.col("size") - least + F.col("asked"))
-    chosen = stored(chosen.select("doc_id", "shingle", "asked"), "chosen_prefixes")
+    first = F.col("place") <= F.col("size") - least
+    chosen = stored(chosen.select("doc_id", "size", "shingle", "asked", first.alias("first")), "chosen_prefixes")
 
+    marks = chosen.groupBy("doc_id").agg(
+        F.concat(F.array(F.first("asked").cast("long")), F.collect_list("shingle")).alias("marks")
+    )
+
+    # Similar documents share one of the shingles that a prefix asking for one has, and their
+    # sizes lie in the same class or in neighbouring ones.
+    step = math.log(100 / percent) * (1 + 1e-9)
+    kind = F.floor(F.log("size") / step)
+    meeting = chosen.withColumn("kind", F.explode(F.array(kind, kind + 1)))
     # Shingles with the same documents count as one key.
-    own = F.xxhash64("doc_id").cast("decimal(38,0)")
-    holders = chosen.groupBy("shingle").agg(F.count("*").alias("n"), F.sum(own).alias("who")).filter("n > 1")
-    keyed = chosen.join(holders.select("shingle", F.xxhash64("n", "who").alias("key")), "shingle")
-    keyed = keyed.groupBy("doc_id").agg(
-        F.collect_set("key").alias("keys"),
-        F.concat(F.array(F.first("asked").cast("long")), F.collect_list("shingle")).alias("marks"),
+    own = F.when(F.col("first"), F.xxhash64("doc_id").cast("decimal(38,0)"))
+    holders = meeting.groupBy("shingle", "kind").agg(
+        F.count("*").alias("n"), F.min("asked").alias("least"), F.count(own).alias("n_first"), F.sum(own).alias("who")
+    )
+    # A document that shares fewer shingles than it asks for needs a partner that asks for less.
+    key = F.struct(F.least("asked", "least").alias("needs"), F.xxhash64("n_first", "who").alias("key"))
+    keyed = (
+        meeting.join(holders.filter("n > 1"), ["shingle", "kind"])
+        .groupBy("doc_id")
+        .agg(F.size(F.collect_set("shingle")).alias("shared"), F.collect_set(F.when(F.expr("first AND n_first > 1"), key)).alias("keys"))
+        .withColumn("keys", F.array_distinct(F.expr("transform(filter(keys, k -> k.needs <= shared), k -> k.key)")))
+        .filter(F.size("keys") > 0)
+        .select("doc_id", "keys")
     )
-    together = standing.drop("prefix").join(keyed, "doc_id")
+    together = standing.drop("prefix").join(keyed, "doc_id").join(marks, "doc_id")
     labels = similar_groups(together, texts, run, percent, _sharing)
     return with_groups(signatures, classes, labels)
 
