@@ -26,7 +26,7 @@ from wxledger.operators import (
     spatial,
     trends,
 )
-from wxledger.plans import current_table, tables
+from wxledger.plans import current_table, quality_control, tables
 from wxledger.session import job_dir, read_table
 
 # ----------------------------------------------------------------------------- inputs
@@ -432,6 +432,21 @@ def network_temperature_index(spark: SparkSession, tables_dir: str) -> DataFrame
     return indices.network_temperature_index(load_latest(spark, tables_dir))
 
 
+def station_day_gap_fill_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per station and year, days without a temperature: filled ones and those left."""
+    return runs.gap_fill_report(load_latest(spark, tables_dir))
+
+
+def rain_return_levels(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily rainfall to expect once in 10, 50 and 100 years, per station."""
+    return indices.rain_return_levels(load_latest(spark, tables_dir))
+
+
+def quality_control_run(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Faulty values of the current table; a table without them is written beside."""
+    return quality_control.quality_control_run(load_latest(spark, tables_dir), job_dir(spark, "quality"))
+
+
 def drought_index(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Standardized precipitation index over three months, per station and month."""
     return indices.drought_index(load_latest(spark, tables_dir))

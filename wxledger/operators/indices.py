@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -207,3 +208,55 @@ def climate_type_classification(latest: DataFrame) -> DataFrame:
         *[F.when(F.col("whole"), c).alias(name) for name, c in
           (("temp_mean", F.col("temp_mean")), ("prcp_year", F.col("prcp_year")), ("climate", climate))],
     )
+
+
+# ------------------------------------------------------------------ heavy rain
+
+
+def return_levels(maxima: np.ndarray, periods: tuple[int, ...], min_years: int = 10) -> list[float | None]:
+    """Values to expect once in so many years, given the largest of each year.
+
+    They come from a generalised extreme value distribution, fitted by L-moments.  There
+    are none for fewer than ``min_years`` years or for years that are all alike.
+    """
+    x = np.sort(maxima)
+    n, rank = len(x), np.arange(len(x))
+    if n < min_years or x[0] == x[-1]:
+        return [None] * len(periods)
+    b0, b1, b2 = x.mean(), (x * rank).mean() / (n - 1), (x * rank * (rank - 1)).mean() / ((n - 1) * (n - 2))
+    spread = 2 * b1 - b0
+    c = 2 / (3 + (6 * b2 - 6 * b1 + b0) / spread) - math.log(2) / math.log(3)
+    shape = 7.859 * c + 2.9554 * c * c
+    rarity = [-math.log(1 - 1 / years) for years in periods]
+    if abs(shape) < 1e-9:  # the Gumbel distribution, to which the others tend
+        scale = spread / math.log(2)
+        return [b0 - scale * (np.euler_gamma + math.log(r)) for r in rarity]
+    gamma = math.gamma(1 + shape)
+    scale = spread * shape / ((1 - 2**-shape) * gamma)
+    place = b0 - scale * (1 - gamma) / shape
+    return [place + scale / shape * (1 - r**shape) for r in rarity]
+
+
+def rain_return_levels(latest: DataFrame, periods: tuple[int, ...] = (10, 50, 100), max_missing: float = 0.05) -> DataFrame:
+    """Daily rainfall (mm) that each station should expect once in so many years.
+
+    A year counts when less than ``max_missing`` of its days lack a value of 0 or more.
+    What reaches a Python worker is one number for each station and year.
+    """
+    names = [f"level_{years}" for years in periods]
+    year_days = F.dayofyear(F.make_date("obs_year", F.lit(12), F.lit(31)))
+    stations = (
+        latest.where("prcp_mm >= 0")
+        .groupBy("station", F.year("obs_date").alias("obs_year"))
+        .agg(F.count(F.lit(1)).alias("days"), F.max("prcp_mm").alias("most"))
+        .where(year_days - F.col("days") < year_days * max_missing)
+        .groupBy("station")
+        .agg(F.collect_list("most").alias("maxima"))
+    )
+
+    @F.pandas_udf(", ".join(f"{name} double" for name in names))
+    def levels(maxima: pd.Series) -> pd.DataFrame:
+        return pd.DataFrame([return_levels(x, periods) for x in maxima], columns=names, dtype="float64")
+
+    fitted = stations.select("station", F.size("maxima").cast("bigint").alias("n_years"), levels("maxima").alias("levels"))
+    return fitted.select("station", "n_years", *[F.col(f"levels.{name}").alias(name) for name in names])

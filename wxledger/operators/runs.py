@@ -143,6 +143,31 @@ def interpolate_short_gaps(latest: DataFrame, max_gap_days: int = 3) -> DataFram
     )
 
 
+def gap_fill_report(latest: DataFrame, max_gap_days: int = 3) -> DataFrame:
+    """Per station and year: days without a mean temperature between the station's first
+    and last known day, how many of them ``interpolate_short_gaps`` fills, and the rest.
+
+    Years without a gap, or without a known day, have a row too.
+    """
+    known = latest.where(F.col("temp_c").isNotNull()).select("station", "obs_date")
+    record = known.groupBy("station").agg(F.min("obs_date").alias("first"), F.max("obs_date").alias("last"))
+    years = record.select("*", F.explode(F.sequence(F.year("first"), F.year("last"))).alias("obs_year"))
+    begin = F.greatest("first", F.make_date("obs_year", F.lit(1), F.lit(1)))
+    end = F.least("last", F.make_date("obs_year", F.lit(12), F.lit(31)))
+
+    def counted(rows: DataFrame, missing: int, filled: int) -> DataFrame:
+        return rows.select("station", F.year("obs_date").alias("obs_year"), F.lit(missing).alias("missing"), F.lit(filled).alias("filled"))
+
+    # Every day of the record counts as missing until a known day takes it off again.
+    days = years.select("station", "obs_year", (F.datediff(end, begin) + 1).alias("missing"), F.lit(0).alias("filled"))
+    parts = days.unionByName(counted(known, -1, 0)).unionByName(counted(interpolate_short_gaps(latest, max_gap_days), 0, 1))
+    return (
+        parts.groupBy("station", "obs_year")
+        .agg(F.sum("missing").alias("missing_days"), F.sum("filled").alias("filled_days"))
+        .withColumn("left_days", F.col("missing_days") - F.col("filled_days"))
+    )
+
+
 def complete_daily_series(
     latest: DataFrame, neighbors: DataFrame, max_gap_days: int = 3, low: float = -45.0, high: float = 55.0
 ) -> DataFrame:
@@ -259,3 +284,24 @@ SELECT station, obs_date, ta + (tb - ta) * (obs_date - a) / span AS temp_c_fille
        CAST(span - 1 AS INTEGER) AS gap_days
 FROM d"""
 )
+
+GAP_FILL_REPORT_SQL = f"""
+WITH {LATEST_CTE},
+known AS (
+  SELECT station, obs_date, lead(obs_date) OVER (PARTITION BY station ORDER BY obs_date) AS next_date
+  FROM latest WHERE temp_c IS NOT NULL
+),
+absent AS (
+  SELECT station, next_date - obs_date - 1 AS gap,
+         unnest(generate_series(obs_date + 1, next_date - 1, INTERVAL 1 DAY)) AS day
+  FROM known WHERE next_date - obs_date > 1
+),
+counted AS (
+  SELECT station, year(day) AS y, count(*) AS missing, count(*) FILTER (gap <= 3) AS filled FROM absent GROUP BY ALL
+),
+years AS (
+  SELECT station, unnest(generate_series(min(year(obs_date)), max(year(obs_date)))) AS y FROM known GROUP BY station
+)
+SELECT years.station, CAST(years.y AS INTEGER) AS obs_year, coalesce(missing, 0) AS missing_days,
+       coalesce(filled, 0) AS filled_days, coalesce(missing, 0) - coalesce(filled, 0) AS left_days
+FROM years LEFT JOIN counted c ON c.station IS NOT DISTINCT FROM years.station AND c.y = years.y"""
