@@ -6,7 +6,15 @@ from hypothesis import given
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from wxledger.llm.token_files import document_token_positions, pack, read_tokenizer, token_positions, unpack
+from wxledger.llm.token_files import (
+    document_token_positions,
+    pack,
+    read_token_files,
+    read_tokenizer,
+    token_positions,
+    unpack,
+    write_token_files,
+)
 from wxledger.session import read_table
 
 
@@ -38,6 +46,16 @@ def test_odd_texts(spark):
     assert token_positions(docs.limit(0), read_tokenizer()).collect() == []
 
 
+def test_another_session_reads_the_files(spark, scratch_dir):
+    texts = {1: "the cat and the dog", 2: None, 7: "the end"}
+    docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    write_token_files(docs, read_tokenizer(), f"{scratch_dir}/tokens")
+    rows = read_token_files(spark.newSession(), f"{scratch_dir}/tokens").collect()
+    tokenizer = Tokenizer.from_str(read_tokenizer())
+    found = {r.doc_id: np.frombuffer(r.ids, "<u4").tolist() for r in rows}
+    assert found == {i: [*tokenizer.encode(text or "", add_special_tokens=False).ids, 2] for i, text in texts.items()}
+
+
 @given(st.lists(st.integers(0, 2**32 - 1), max_size=50))
 def test_packed_integers_come_back(values):
     control, data = pack(np.array(values, "<u4"))

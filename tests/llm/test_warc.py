@@ -2,6 +2,7 @@ import gzip
 import hashlib
 import os
 
+from wxledger.llm import warc
 from wxledger.llm.warc import page_archive, read_warc, write_warc
 from wxledger.session import read_table
 
@@ -39,3 +40,11 @@ def test_archives_and_selected_records(spark, scratch_dir):
     texts = [gzip.open(os.path.join(scratch_dir, name)).read() for name in os.listdir(scratch_dir) if name.endswith("gz")]
     assert sum(text.count(b"WARC/1.1\r\n") for text in texts) == len(rows)
     assert write_warc(pages.limit(0), scratch_dir).collect() == []
+
+
+def test_read_tasks_follow_the_size_of_the_archives(spark, scratch_dir, monkeypatch):
+    pages = spark.range(200).selectExpr("id AS page_id", "'u' AS url", "repeat(sha2(string(id), 256), 50) AS html")
+    index = write_warc(pages, scratch_dir)
+    monkeypatch.setattr(warc, "TASK_BYTES", index.selectExpr("sum(length)").first()[0] // 5)
+    read = read_warc(index, scratch_dir).selectExpr("page_id", "spark_partition_id() AS task").collect()
+    assert len(read) == 200 and len({r.task for r in read}) >= 5

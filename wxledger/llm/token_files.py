@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from wxledger.llm.common import kept_in_worker, stored
-from wxledger.session import read_table
+from wxledger.session import job_dir, read_table
 
 #: Words, and pieces of words, kept in a worker's tables; a full table starts anew, which
 #: changes no result.
@@ -105,6 +105,9 @@ class WordIds(dict):
         return pc.binary_join(pa.ListArray.from_arrays(lists.offsets, ids.take(words.indices)), b"")
 
 
+FILES = "part int, doc_id long, n_tokens long, control binary, data binary"
+
+
 def pack(ranks: np.ndarray) -> tuple[bytes, bytes]:
     """Control bytes and data bytes of unsigned 32-bit integers."""
     ranks = ranks.astype("<u4")
@@ -124,16 +127,16 @@ def unpack(control: bytes, data: bytes, n: int) -> np.ndarray:
     return out.reshape(-1).view("<u4")
 
 
-def write_token_files(docs: DataFrame, tokenizer: str) -> tuple[DataFrame, np.ndarray]:
-    """Encode each text and write its ids to files in shared storage, by ascending doc_id.
+def write_token_files(docs: DataFrame, tokenizer: str, folder: str) -> None:
+    """Encode each text and write its ids to files in ``folder``, by ascending doc_id.
 
     ``tokenizer`` is a tokenizer's JSON, sent to each executor once; its pieces must not
     cross white space.  Every document gets the end id.  A null text counts as empty;
     rows with equal doc_id are all written, next to each other.
 
-    Returns the files as a table (part, doc_id, n_tokens, control, data), in which parts
-    and, within them, doc_ids ascend; and the ids by rank, most frequent first, which a
-    reader needs.
+    ``folder`` must be new, in storage that all executors share.  It gets two tables:
+    ``files`` (part, doc_id, n_tokens, control, data), in which parts and, within them,
+    doc_ids ascend; and ``ranks``, the id of each rank, most frequent first.
     """
     spark = docs.sparkSession
     vocabulary = Tokenizer.from_str(tokenizer).get_vocab_size(with_added_tokens=True)
@@ -186,12 +189,18 @@ def write_token_files(docs: DataFrame, tokenizer: str) -> tuple[DataFrame, np.nd
         .mapInArrow(packed, "doc_id long, n_tokens long, control binary, data binary")
         .select(F.spark_partition_id().alias("part"), "*")
     )
-    return stored(files, "token_files"), by_rank
+    files.write.parquet(f"{folder}/files")
+    ranks = pa.table({"rank": np.arange(vocabulary), "id": by_rank.astype(np.int64)})
+    spark.createDataFrame(ranks).write.parquet(f"{folder}/ranks")
 
 
-def read_token_files(files: DataFrame, by_rank: np.ndarray) -> DataFrame:
+def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
     """Read ids back; returns part, doc_id and ids (binary, little-endian unsigned 32-bit)."""
-    shared = files.sparkSession.sparkContext.broadcast(by_rank)
+    # One row for each id of the vocabulary.
+    ranks = spark.read.parquet(f"{folder}/ranks").toArrow()
+    by_rank = np.empty(len(ranks), "<u4")
+    by_rank[ranks["rank"].to_numpy()] = ranks["id"].to_numpy()
+    shared = spark.sparkContext.broadcast(by_rank)
 
     def unpacked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -201,7 +210,7 @@ def read_token_files(files: DataFrame, by_rank: np.ndarray) -> DataFrame:
                 [batch["part"], batch["doc_id"], pa.array(ids, pa.binary())], ["part", "doc_id", "ids"]
             )
 
-    return files.mapInArrow(unpacked, "part int, doc_id long, ids binary")
+    return spark.read.schema(FILES).parquet(f"{folder}/files").mapInArrow(unpacked, "part int, doc_id long, ids binary")
 
 
 def token_positions(docs: DataFrame, tokenizer: str) -> DataFrame:
@@ -210,7 +219,10 @@ def token_positions(docs: DataFrame, tokenizer: str) -> DataFrame:
     Returns doc_id, start (ids of all documents before it), n_tokens (with the end id)
     and ids_crc32 (of its ids as little-endian unsigned 32-bit integers).
     """
-    rows = read_token_files(*write_token_files(docs, tokenizer)).select(
+    spark = docs.sparkSession
+    folder = job_dir(spark, "token_files")
+    write_token_files(docs, tokenizer, folder)
+    rows = read_token_files(spark, folder).select(
         "part", "doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), F.crc32("ids").alias("ids_crc32")
     )
     rows = stored(rows, "token_positions")

@@ -31,6 +31,9 @@ FILE_BYTES = 1 << 30
 #: Records up to this far apart are read together, in reads of up to this size.
 GAP_BYTES, READ_BYTES = 64 << 10, 8 << 20
 
+#: One task reads about this much.
+TASK_BYTES = 32 << 20
+
 INDEX = pa.schema(
     {"page_id": pa.int64(), "url": pa.string(), "digest": pa.string()}
     | {"file": pa.string(), "offset": pa.int64(), "length": pa.int64()}
@@ -153,7 +156,11 @@ def _coalesced(places: Iterator[tuple[str, int, int]]) -> Iterator[tuple[str, li
 
 
 def read_warc(index: DataFrame, folder: str) -> DataFrame:
-    """Read the records that ``index`` lists, which may be any selection of its rows."""
+    """Read the records that ``index`` lists, which may be any selection of its rows.
+
+    The number of tasks follows the bytes to read: the index itself is tiny, and its
+    size would put all archives into one task.
+    """
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         store, root = fs.FileSystem.from_uri(folder)
@@ -168,7 +175,8 @@ def read_warc(index: DataFrame, folder: str) -> DataFrame:
             yield pa.RecordBatch.from_pylist(records, RECORD)
 
     places = index.select("file", "offset", "length")
-    return places.repartitionByRange("file", "offset").sortWithinPartitions("file", "offset").mapInArrow(read, from_arrow_schema(RECORD))
+    tasks = 1 + (places.agg(F.sum("length")).first()[0] or 0) // TASK_BYTES
+    return places.repartitionByRange(tasks, "file", "offset").sortWithinPartitions("file", "offset").mapInArrow(read, from_arrow_schema(RECORD))
 
 
 def page_archive(spark: SparkSession, tables_dir: str) -> DataFrame:
