@@ -50,5 +50,7 @@ def test_only_whole_years_count(spark):
     first = dt.date(2001, 1, 1)
     # Made-up rain: 2001 to 2012 are whole, and 2013 lacks half its days.
     rows = [("A", first + dt.timedelta(i), None, None, float(i * 7919 % 101), None) for i in range(12 * 365 + 3 + 180)]
-    (row,) = rain_return_levels(spark.createDataFrame(rows + [("B", first, None, None, 1.0, None)], SCHEMA)).collect()
-    assert (row.station, row.n_years) == ("A", 12)
+    rows += [("B", first, None, None, 1.0, None)] + [("C", *row[1:]) for row in rows[:365]]
+    levels = {row.station: row for row in rain_return_levels(spark.createDataFrame(rows, SCHEMA)).collect()}
+    assert {station: row.n_years for station, row in levels.items()} == {"A": 12, "C": 1}
+    assert levels["C"].level_10 is None and levels["C"].level_100 is None
