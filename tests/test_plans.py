@@ -31,9 +31,10 @@ def test_current_values_combine_before_each_shuffle(spark, small_dir):
             read_table(spark, small_dir, "station_daily"), read_table(spark, small_dir, "fetch_log")
         )
         text = plan(latest)
-        # Two levels (delivery, then day), each a partial aggregate before its
-        # exchange and a final one after; the fetch log arrives by broadcast.
-        assert text.count("Exchange hashpartitioning") == 2
+        # Two levels (delivery, then day) over rows that moved and were sorted once;
+        # the fetch log arrives by broadcast.
+        assert text.count("Exchange hashpartitioning") == 1
+        assert text.count(" Sort [") == 1
         assert text.count("partial_max") >= 2
         assert "BroadcastHashJoin" in text
     finally:

@@ -85,3 +85,22 @@ def test_alert_stream_equals_one_pass_and_survives_restart(spark, small_dir, scr
     got = streams.read_alerts(spark, f"{scratch_dir}/alerts")
     assert got.count() > 0
     assert_same_rows(got.toPandas(), expected.toPandas())
+
+
+def daily_weather(spark):
+    """Two stations' current rows of early 2022 and 2023, made up for the tests."""
+    days = spark.range(120).select(
+        F.date_add(F.make_date(F.lit(2022) + (F.col("id") / 60).cast("int"), F.lit(1), F.lit(1)), (F.col("id") % 60).cast("int")).alias("obs_date"),
+        F.when(F.col("id") % 3 == 0, 20.0).otherwise(0.0).alias("prcp_mm"),
+        (F.col("id") % 7 + 5.0).alias("temp_c"),
+    )
+    stations = F.explode(F.array(F.lit("A1"), F.lit("A5"))).alias("station")
+    return days.select(stations, "*", (F.col("temp_c") + 4).alias("tmax_c"), (F.col("temp_c") - 4).alias("tmin_c"))
+
+
+def test_rain_classifier_scores_stored_examples(spark):
+    from wxledger.models.rain import extreme_rain_classifier
+
+    result = extreme_rain_classifier(daily_weather(spark))
+    assert {(r.station, r.n_test, r.n_heavy) for r in result.collect()} == {("A1", 59, 19), ("A5", 59, 19)}
+    assert result.inputFiles() and all("rain-examples" in path for path in result.inputFiles())
