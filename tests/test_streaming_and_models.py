@@ -104,3 +104,16 @@ def test_rain_classifier_scores_stored_examples(spark):
     result = extreme_rain_classifier(daily_weather(spark))
     assert {(r.station, r.n_test, r.n_heavy) for r in result.collect()} == {("A1", 59, 19), ("A5", 59, 19)}
     assert result.inputFiles() and all("rain-examples" in path for path in result.inputFiles())
+
+
+def test_anomaly_detector_scores_stored_features(spark):
+    from wxledger.models.anomaly import reading_anomaly_detector
+
+    wide = daily_weather(spark)
+    flag = F.when(F.dayofmonth("obs_date") == 9, "S").alias("qflag")
+    tmax = wide.select("station", "obs_date", F.lit("TMAX").alias("element"), (F.col("tmax_c") * 10).alias("value"), flag)
+    tmin = wide.select("station", "obs_date", F.lit("TMIN").alias("element"), (F.col("tmin_c") * 10).alias("value"), F.lit("S").alias("qflag"))
+    result = reading_anomaly_detector(tmax.union(tmin))
+    assert result.count() == 120 and {r.station for r in result.collect()} == {"A5"}
+    assert result.where("flagged").count() == 4
+    assert result.inputFiles() and all("reading-features" in path for path in result.inputFiles())
