@@ -117,3 +117,11 @@ def test_anomaly_detector_scores_stored_features(spark):
     assert result.count() == 120 and {r.station for r in result.collect()} == {"A5"}
     assert result.where("flagged").count() == 4
     assert result.inputFiles() and all("reading-features" in path for path in result.inputFiles())
+
+
+def test_forecast_scores_stored_examples(spark):
+    from wxledger.models.forecast import next_day_temperature_model
+
+    result = next_day_temperature_model(daily_weather(spark))
+    assert {(r.station, r.n_test) for r in result.collect()} == {("A1", 59), ("A5", 59)}
+    assert result.inputFiles() and all("forecast-examples" in path for path in result.inputFiles())
