@@ -9,7 +9,8 @@ A station may hold a large share of all rows, so the ranking never sorts a whole
 stratum in one task: rows are first counted per (station, hash bucket), the
 cumulative counts locate the bucket holding each stratum's cut-off, every row in
 a lower bucket is taken, and only the rows of that one boundary bucket are
-ranked exactly.  The boundary bucket holds about n / 65536 of a stratum's rows.
+ranked exactly.  Cut-offs, one per station, go to every task, so other rows stay where
+they are.  The boundary bucket holds about n / 1024 of a stratum's rows.
 """
 
 from __future__ import annotations
@@ -18,7 +19,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 # Hash buckets per stratum (top bits of the 64-bit row hash).
-BUCKET_BITS = 16
+BUCKET_BITS = 10
 
 
 def _row_hash(df: DataFrame, seed: int) -> Column:
@@ -54,7 +55,7 @@ def sample_observations(
             (F.col("_cut._k") - (F.col("_cut._upto") - F.col("_cut._n"))).alias("_need"),
         )
     )
-    joined = hashed.join(boundary, hashed[by].eqNullSafe(boundary["_key"]))
+    joined = hashed.join(F.broadcast(boundary), hashed[by].eqNullSafe(boundary["_key"]))
     below = joined.where(F.col("_b") < F.col("_cut_b")).select(*cols)
     edge = joined.where(F.col("_b") == F.col("_cut_b"))
     rank = F.row_number().over(
