@@ -58,3 +58,12 @@ def test_group_counts_add_up(spark, small_dir):
     assert sum(r.n_obs for r in analyses.seasonal_summary(obs).collect()) == n
     for r in analyses.monthly_temperature(obs).collect():
         assert r.temp_min <= r.temp_mean + 1e-9 and r.temp_mean <= r.temp_max + 1e-9
+
+
+def test_station_days_are_dealt_into_more_parts_as_the_stored_tables_grow(spark, mid_dir, monkeypatch):
+    tables = read_table(spark, mid_dir, "station_daily"), read_table(spark, mid_dir, "fetch_log")
+    expected = deliveries.latest_observations(*tables)
+    monkeypatch.setattr(deliveries, "PART_BYTES", 20_000)
+    latest = deliveries.latest_observations(*tables)
+    assert latest.rdd.getNumPartitions() > 40 > expected.rdd.getNumPartitions()
+    assert latest.exceptAll(expected).isEmpty() and latest.count() == expected.count()
