@@ -67,3 +67,13 @@ def test_station_days_are_dealt_into_more_parts_as_the_stored_tables_grow(spark,
     latest = deliveries.latest_observations(*tables)
     assert latest.rdd.getNumPartitions() > 40 > expected.rdd.getNumPartitions()
     assert latest.exceptAll(expected).isEmpty() and latest.count() == expected.count()
+
+
+def test_large_parts_of_station_days_are_not_joined_again(spark, mid_dir, monkeypatch):
+    tables = read_table(spark, mid_dir, "station_daily"), read_table(spark, mid_dir, "fetch_log")
+    monkeypatch.setattr(deliveries, "PART_BYTES", 20_000)
+    spark.conf.set("spark.sql.shuffle.partitions", "400")
+    try:
+        assert 40 < deliveries.latest_observations(*tables).rdd.getNumPartitions() < 400
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", "8")
