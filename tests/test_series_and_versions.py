@@ -32,6 +32,11 @@ def test_each_source_of_a_daily_value_occurs(spark):
     assert found["c", 6] == (-1.0, "interpolated") and len(found) == 11 + 7 + 3
 
 
+def test_a_daily_series_resolves_the_current_table_once(spark, small_dir):
+    series = jobs.complete_daily_series(spark, small_dir)
+    assert "requested_at" not in series._jdf.queryExecution().toString()
+
+
 def test_versions_of_a_day(spark):
     # Made-up deliveries of one day: the first value comes again after another.
     cells = [(1, "100"), (2, "100"), (3, "120"), (4, None), (5, None), (6, "100")]

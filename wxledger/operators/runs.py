@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wxledger.operators.deliveries import LATEST_CTE
+from wxledger.session import stored_once
 
 
 def consecutive_runs(days: DataFrame, key: str = "station") -> DataFrame:
@@ -177,9 +178,11 @@ def complete_daily_series(
     ``max_gap_days`` days are filled along a straight line.  On each day of a longer gap,
     the neighbours with a known value tell how much warmer than usual it was, each against
     its own mean of the calendar month; their mean is added to that of the station.
-    ``source`` says which: observed, interpolated, neighbors or missing.
+    ``source`` says which: observed, interpolated, neighbors or missing.  Known values are
+    stored first, since every step starts from them.
     """
     known = latest.where(F.col("temp_c").between(low, high)).select("station", "obs_date", "temp_c")
+    known = stored_once(known, "known-temperatures")
     w = Window.partitionBy("station").orderBy("obs_date")
     days = known.select(
         "station",
