@@ -77,3 +77,19 @@ def test_large_parts_of_station_days_are_not_joined_again(spark, mid_dir, monkey
         assert 40 < deliveries.latest_observations(*tables).rdd.getNumPartitions() < 400
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", "8")
+
+
+def test_a_large_fetch_log_is_joined_in_parts_that_grow_in_number(spark, mid_dir, monkeypatch):
+    tables = read_table(spark, mid_dir, "station_daily"), read_table(spark, mid_dir, "fetch_log")
+    expected = deliveries.dated_deliveries(*tables)
+    monkeypatch.setattr(deliveries, "PART_BYTES", 20_000)
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "1k")
+    spark.conf.set("spark.sql.adaptive.autoBroadcastJoinThreshold", "-1")
+    try:
+        dated = deliveries.dated_deliveries(*tables)
+        assert dated.rdd.getNumPartitions() > 20
+        assert dated.exceptAll(expected).isEmpty() and dated.count() == expected.count()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+        spark.conf.unset("spark.sql.adaptive.autoBroadcastJoinThreshold")
